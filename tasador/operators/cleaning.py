@@ -77,6 +77,7 @@ FIRST_CONFIG = CleaningConfig(
 # The final configuration: also drop weak flags and merge the two party-room flags.
 FINAL_CONFIG = FIRST_CONFIG.with_changes(
     cols_to_drop=tuple(S.DROP_COLS),
+    bool_cols=tuple(c for c in S.FLAG_COLS if c not in S.DROP_COLS),
     amenities_to_combine=("SalonDeUsosMul", "SalonFiestas", "SUM"),
 )
 

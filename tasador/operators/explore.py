@@ -27,38 +27,38 @@ def _q(c: str):
 def correlation_matrix(df: DataFrame, cols) -> DataFrame:
     """Pearson r for every ordered pair over pairwise-complete rows: (col_a, col_b, r, n).
 
-    One aggregation computes n, the co-moments and min/max for each unordered
-    pair; r is NULL below two rows or when either column is constant on them,
-    and a defined diagonal is exactly 1.
+    Each row is stacked into one (pair, x, y) row per unordered pair where both
+    values are known, then a single grouped aggregation (map-side combined)
+    gives n, the co-moments and min/max per pair.  r is NULL below two rows or
+    when either column is constant on them, and a defined diagonal is exactly 1.
     """
     cols = [c for c in cols if c in df.columns]
     x = {c: nan_to_null(_q(c).cast("double")) for c in cols}
-    aggs = []
     pairs = list(combinations_with_replacement(range(len(cols)), 2))
-    for k, (i, j) in enumerate(pairs):
-        a, b = x[cols[i]], x[cols[j]]
-        both = a.isNotNull() & b.isNotNull()
-        aggs += [F.count_if(both).alias(f"n{k}"), F.regr_sxy(b, a).alias(f"sxy{k}"),
-                 F.regr_sxx(b, a).alias(f"sxx{k}"), F.regr_syy(b, a).alias(f"syy{k}"),
-                 F.min(F.when(both, a)).alias(f"amin{k}"), F.max(F.when(both, a)).alias(f"amax{k}"),
-                 F.min(F.when(both, b)).alias(f"bmin{k}"), F.max(F.when(both, b)).alias(f"bmax{k}")]
-    agg = df.agg(*aggs)
-    items = []
-    for k, (i, j) in enumerate(pairs):
-        n = F.col(f"n{k}")
-        varying = (F.col(f"amin{k}") < F.col(f"amax{k}")) & (F.col(f"bmin{k}") < F.col(f"bmax{k}"))
-        if i == j:
-            r = F.when((n >= 2) & varying, F.lit(1.0))
-        else:
-            r = F.when((n >= 2) & varying, F.try_divide(
-                F.col(f"sxy{k}"), F.sqrt(F.col(f"sxx{k}") * F.col(f"syy{k}"))))
-            r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
-        items.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"),
-                              r.alias("r"), n.cast("bigint").alias("n")))
-        if i != j:
-            items.append(F.struct(F.lit(cols[j]).alias("col_a"), F.lit(cols[i]).alias("col_b"),
-                                  r.alias("r"), n.cast("bigint").alias("n")))
-    return agg.select(F.explode(F.array(*items)).alias("s")).select("s.*")
+    items = [F.when(x[cols[i]].isNotNull() & x[cols[j]].isNotNull(),
+                    F.struct(F.lit(cols[i]).alias("a"), F.lit(cols[j]).alias("b"),
+                             x[cols[i]].alias("x"), x[cols[j]].alias("y")))
+             for i, j in pairs]
+    long = df.select(F.explode(F.array(*items)).alias("p")).where(F.col("p").isNotNull()) \
+        .select("p.*")
+    agg = long.groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("n"), F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
+        F.min("x").alias("xmin"), F.max("x").alias("xmax"),
+        F.min("y").alias("ymin"), F.max("y").alias("ymax"))
+    names = df.sparkSession.createDataFrame([(cols[i], cols[j]) for i, j in pairs], "a string, b string")
+    agg = names.join(agg, ["a", "b"], "left")
+    n = F.coalesce(F.col("n"), F.lit(0))
+    varying = (F.col("xmin") < F.col("xmax")) & (F.col("ymin") < F.col("ymax"))
+    raw_r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
+    r = F.when((n >= 2) & varying,
+               F.when(F.col("a") == F.col("b"), F.lit(1.0))
+               .otherwise(F.least(F.greatest(raw_r, F.lit(-1.0)), F.lit(1.0))))
+    base = agg.select("a", "b", r.alias("r"), n.cast("bigint").alias("n"))
+    mirror = base.where(F.col("a") != F.col("b")).select(
+        F.col("b").alias("a"), F.col("a").alias("b"), "r", "n")
+    out = base.unionByName(mirror)
+    return out.select(F.col("a").alias("col_a"), F.col("b").alias("col_b"), "r", "n")
 
 
 # ---------------------------------------------------------------- top categories

@@ -1,20 +1,10 @@
-"""Reference SQL for the listing jobs, run by DuckDB in the tests.
-
-Each ``sql/<query>.sql`` file states in plain SQL what the job of the same
-name returns, over the tables registered as views under their own names.
-The Spark jobs never use it; it only checks them.
-"""
+"""Access to the reference SQL of the listing jobs (see ``reference_sql``)."""
 
 from __future__ import annotations
 
-from importlib import resources
+from tasador.plans.reference_sql import REFERENCE_SQL
 
 
 def oracle_sql() -> dict[str, str]:
-    """Query name -> DuckDB SQL, for every job that has a reference statement."""
-    folder = resources.files("tasador.plans") / "sql"
-    out = {}
-    for f in sorted(folder.iterdir(), key=lambda p: p.name):
-        if f.name.endswith(".sql"):
-            out[f.name[:-4]] = f.read_text(encoding="utf-8")
-    return out
+    """Query name -> DuckDB SQL over the tables registered under their own names."""
+    return dict(REFERENCE_SQL)

@@ -116,38 +116,30 @@ def top_categories(df: DataFrame, cols, top_n: int = 15) -> DataFrame:
 
 # ---------------------------------------------------------------- median impact
 
-def _scalar_median(df: DataFrame, target: str, approx: bool, accuracy: int):
-    long = df.select(nan_to_null(_q(target).cast("double")).alias("v"))
-    qf = Q.approx_quantiles if approx else Q.exact_quantiles
-    q = (qf(long, [], "v", [0.5], accuracy) if approx else qf(long, [], "v", [0.5])).collect()
-    return q[0]["q0"] if q else None
-
-
-def _impact(m, big_m):
-    return F.when((big_m.isNull()) | (big_m == 0), F.lit(None).cast("double")) \
-        .otherwise(F.lit(100.0) * (m - big_m) / big_m)
-
-
 def flag_median_impact(df: DataFrame, flags, target: str, approx: bool = False,
                        accuracy: int = 10000) -> DataFrame:
     """(flag, impact_pct, position): how far each flag's median target is from the overall median.
 
     0 when the flag has no true row with a target; NULL when the overall
-    median is 0 or undefined.
+    median is 0 or undefined.  The overall median and every flag's median come
+    from one quantile pass: each row is stacked once for the overall series
+    (key "") and once per flag that is true on it.
     """
     flags = [c for c in flags if c in df.columns]
     spark = df.sparkSession
     y = nan_to_null(_q(target).cast("double"))
-    big_m = _scalar_median(df, target, approx, accuracy)
-    long = df.select(y.alias("v"), F.explode(F.array(*[
+    long = df.select(y.alias("v"), F.explode(F.array(F.lit(""), *[
         F.when(_q(c).cast("boolean"), F.lit(c)) for c in flags])).alias("flag")) \
         .where(F.col("flag").isNotNull() & F.col("v").isNotNull())
     if approx:
         med = Q.approx_quantiles(long, ["flag"], "v", [0.5], accuracy)
     else:
         med = Q.exact_quantiles(long, ["flag"], "v", [0.5])
+    med = med.select("flag", F.col("q0").alias("m")).cache()
+    overall = med.where(F.col("flag") == "").collect()
+    big_m = overall[0]["m"] if overall else None
     names = spark.createDataFrame([(c,) for c in flags], "flag string")
-    out = names.join(med.select("flag", F.col("q0").alias("m")), "flag", "left")
+    out = names.join(med.where(F.col("flag") != ""), "flag", "left")
     bm = F.lit(big_m).cast("double")
     imp = F.when(bm.isNull() | (bm == 0), F.lit(None).cast("double")) \
         .when(F.col("m").isNull(), F.lit(0.0)).otherwise(F.lit(100.0) * (F.col("m") - bm) / bm)
@@ -166,7 +158,6 @@ def category_median_impact(df: DataFrame, cols, target: str, approx: bool = Fals
     types = {f.name: f.dataType for f in df.schema.fields}
     cols = [c for c in cols if c in df.columns]
     y = nan_to_null(_q(target).cast("double"))
-    big_m = _scalar_median(df, target, approx, accuracy)
 
     def label(c):
         if isinstance(types[c], (T.DoubleType, T.FloatType)):
@@ -179,18 +170,23 @@ def category_median_impact(df: DataFrame, cols, target: str, approx: bool = Fals
         return F.lit(None).cast("double")
 
     numeric = [c for c in cols if isinstance(types[c], T.NumericType)]
-    long = df.select(y.alias("y"), F.explode(F.array(*[
+    overall = F.struct(F.lit("").alias("column"), F.lit("").alias("value"),
+                       F.lit(None).cast("double").alias("key"))
+    long = df.select(y.alias("y"), F.explode(F.array(overall, *[
         F.struct(F.lit(c).alias("column"), label(c).alias("value"), key(c).alias("key"))
         for c in cols])).alias("s")).select("s.column", "s.value", "s.key", "y") \
         .where(F.col("value").isNotNull())
-    groups = long.groupBy("column", "value").agg(F.max("key").alias("key"))
+    groups = long.where(F.col("column") != "").groupBy("column", "value").agg(
+        F.max("key").alias("key"))
     with_y = long.where(F.col("y").isNotNull())
     if approx:
         med = Q.approx_quantiles(with_y, ["column", "value"], "y", [0.5], accuracy)
     else:
         med = Q.exact_quantiles(with_y, ["column", "value"], "y", [0.5])
-    out = groups.join(med.select("column", "value", F.col("q0").alias("median")),
-                      ["column", "value"], "left")
+    med = med.select("column", "value", F.col("q0").alias("median")).cache()
+    top = med.where(F.col("column") == "").collect()
+    big_m = top[0]["median"] if top else None
+    out = groups.join(med.where(F.col("column") != ""), ["column", "value"], "left")
     bm = F.lit(big_m).cast("double")
     out = out.withColumn("impact_pct", F.when(bm.isNull() | (bm == 0), F.lit(None).cast("double"))
                          .otherwise(F.lit(100.0) * (F.col("median") - bm) / bm))

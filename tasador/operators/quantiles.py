@@ -348,11 +348,10 @@ def density_curve(long_df: DataFrame, keys, value: str, clip_probs=None, points:
         sub = vc.counts.where(cond)
         cv = F.least(F.greatest(F.col(vc.value), F.lit(a)), F.lit(b))
         sub = sub.withColumn("_cv", cv)
-        mom = sub.agg(F.sum(F.col("_c") * F.col("_cv")).alias("s1"),
-                      F.sum(F.col("_c") * F.col("_cv") * F.col("_cv")).alias("s2")).first()
-        mean = mom["s1"] / n
-        dev = sub.agg(F.sum(F.col("_c") * F.pow(F.col("_cv") - F.lit(mean), 2)).alias("m2")).first()
-        s = math.sqrt(dev["m2"] / (n - 1)) if dev["m2"] is not None else 0.0
+        raw = long_df.where(cond) if vc.keys != [_SERIES] else long_df
+        rv = nan_to_null(F.col(value).cast("double"))
+        s = raw.where(rv.isNotNull()).agg(
+            F.stddev_samp(F.least(F.greatest(rv, F.lit(a)), F.lit(b)))).first()[0] or 0.0
         if not s > 0:
             continue
         h = s * n ** (-0.2)

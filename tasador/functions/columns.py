@@ -16,8 +16,12 @@ FALSE_TOKENS = ["0", "0.0", "no"]
 # Text meaning a brand-new building in the age column (compared ignoring case only).
 BRAND_NEW = "a estrenar"
 
-# White space at either end of a value, in the Unicode sense (tabs, no-break spaces...).
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode white-space characters (tab to carriage return, space, next line,
+# no-break space, ogham space, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space).
+UNICODE_SPACES = ("\t\n\u000b\u000c\r\u0020\u0085\u00a0\u1680"
+                  + "".join(chr(c) for c in range(0x2000, 0x200B))
+                  + "\u2028\u2029\u202f\u205f\u3000")
 # A listing month: ISO date with an optional time, or year and month only.
 _MONTH_TEXT = r"^[0-9]{4}-[0-9]{2}(-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?)?$"
 
@@ -33,8 +37,8 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def strip_unicode(c: str | Column) -> Column:
-    """Remove Unicode white space at both ends (``trim`` leaves tabs and no-break spaces)."""
-    return F.regexp_replace(col_of(c).cast("string"), _OUTER_SPACE, "")
+    """Remove Unicode white space at both ends (plain ``trim`` leaves tabs and no-break spaces)."""
+    return F.btrim(col_of(c).cast("string"), F.lit(UNICODE_SPACES))
 
 
 def flag_value(c: str | Column, dtype: T.DataType | None = None,

@@ -35,8 +35,28 @@ def dedup_dev(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_dev(spark: SparkSession, folder: str, cfg: C.CleaningConfig = C.FINAL_CONFIG) -> DataFrame:
-    """The cleaned dev listings: distinct raw rows, then the row-by-row cleaning."""
-    return C.clean(dedup_dev(spark, folder), cfg)
+    """The cleaned dev listings: distinct raw rows, then the row-by-row cleaning.
+
+    With the final configuration the result is materialised once per version
+    of the dev table (path, size and modification time) as Parquet in the
+    shared folder, and later jobs read that table: the de-duplication shuffle
+    of all 45 columns is paid once, not by every analysis.
+    """
+    if cfg != C.FINAL_CONFIG:
+        return C.clean(dedup_dev(spark, folder), cfg)
+    path = clean_table_path(spark, folder)
+    try:
+        df = spark.read.parquet(path)
+        if df.columns == [f.name for f in S.CLEAN_SCHEMA.fields]:
+            return df
+    except Exception:
+        pass
+    C.clean(dedup_dev(spark, folder), cfg).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def clean_table_path(spark: SparkSession, folder: str) -> str:
+    return work_path(spark, "clean_listings", _data_key(folder, DEV))
 
 
 def clean_test(spark: SparkSession, folder: str) -> DataFrame:

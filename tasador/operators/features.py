@@ -83,8 +83,8 @@ class PreprocessModel:
         return m
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Persist as a small Parquet table, replacing earlier content."""
-        self.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(path)
+        """Persist as a small Parquet table at a new ``path`` (an existing one is an error)."""
+        self.to_frame(spark).coalesce(1).write.mode("errorifexists").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PreprocessModel":

@@ -248,7 +248,7 @@ def clean_to_features(spark: SparkSession, folder: str, out: str | None = None)
     """Model features of the cleaned dev listings, written and read back."""
     model = fit_preprocess(spark, folder, save=True)
     out = out or work_path(spark, "features", unique=True)
-    features_of(clean_dev(spark, folder), model).write.mode("overwrite").parquet(out)
+    features_of(clean_dev(spark, folder), model).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

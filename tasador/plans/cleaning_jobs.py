@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tasador import schema as S
 from tasador.operators import cleaning as C
-from tasador.plans.listings import clean_dev, clean_test, raw_dev, raw_test, with_luxury
+from tasador.operators import profiling as P
+from tasador.plans.listings import clean_dev, clean_test, dedup_dev, raw_dev, with_luxury
 from tasador.session import work_path
 from tasador.sources.csv_io import read_csv_folder, write_csv_folder
 
@@ -80,7 +81,7 @@ def clean_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Values nulled per repair rule and column by the cleaning job."""
-    return C.cleaning_audit(C.drop_duplicates(raw_dev(spark, folder)), FINAL)
+    return C.cleaning_audit(dedup_dev(spark, folder), FINAL)
 
 
 def luxury_amenities(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +96,7 @@ def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """One copy of each distinct raw dev row."""
-    return C.drop_duplicates(raw_dev(spark, folder))
+    return dedup_dev(spark, folder)
 
 
 def clean_test_listings(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,29 +127,26 @@ class CleaningReport:
 
 def run_raw_to_clean(spark: SparkSession, folder: str, out: str,
                      cfg: C.CleaningConfig = FINAL) -> CleaningReport:
-    """De-duplicate, clean and write the dev listings as Parquet, in one pass.
+    """De-duplicate, clean and write the dev listings as Parquet into the new folder ``out``.
 
-    Repeated-row and repair counts are observed while the table is written,
-    so reporting costs no extra scan.
+    The distinct rows come from the shared distinct table (one 45-column
+    shuffle per input version); the repair counts are observed while the
+    cleaned table is written, so reporting costs no extra scan.
     """
-    raw = raw_dev(spark, folder)
-    seen = Observation("raw_rows")
-    raw = raw.observe(seen, F.count(F.lit(1)).alias("n_rows"))
-    distinct = C.drop_duplicates(raw)
-    parsed = C.parse_phase(distinct, cfg)
+    n_rows = P.row_count(raw_dev(spark, folder))
+    parsed = C.parse_phase(dedup_dev(spark, folder), cfg)
     exprs = C.audit_expressions(parsed, cfg)
     audit_obs = Observation("repairs")
     parsed = parsed.observe(audit_obs, F.count(F.lit(1)).alias("n_distinct"),
                             *[e.alias(f"a{i}") for i, (_, _, e) in enumerate(exprs)])
-    cleaned = C.repair(parsed, cfg)
-    cleaned.write.mode("overwrite").parquet(out)
+    C.repair(parsed, cfg).write.mode("errorifexists").parquet(out)
     got = audit_obs.get
     audit = [(rule, col, int(got[f"a{i}"])) for i, (rule, col, _) in enumerate(exprs)]
-    return CleaningReport(out, int(seen.get["n_rows"]), int(got["n_distinct"]), audit)
+    return CleaningReport(out, n_rows, int(got["n_distinct"]), audit)
 
 
 def raw_to_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned 31-column dev listing table, written and read back."""
-    out = work_path(spark, "clean_listings", unique=True)
+    """The cleaned 31-column dev listing table, written to a new folder of this run and read back."""
+    out = work_path(spark, "clean_runs", unique=True)
     run_raw_to_clean(spark, folder, out)
     return spark.read.parquet(out)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +30,40 @@ def raw_test(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TEST)
 
 
+def _materialised(spark: SparkSession, path: str, build, columns) -> DataFrame:
+    """Read the Parquet table at ``path``; build and write it first if it is absent.
+
+    Nothing is ever replaced: if ``path`` holds something unreadable or of
+    another shape, the table is built into a fresh folder beside it.
+    """
+    try:
+        df = spark.read.parquet(path)
+        if df.columns == list(columns):
+            return df
+    except Exception:
+        pass
+    try:
+        build().write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+    except Exception:
+        fresh = f"{path}-{uuid.uuid4().hex[:12]}"
+        build().write.mode("errorifexists").parquet(fresh)
+        return spark.read.parquet(fresh)
+
+
+def distinct_table_path(spark: SparkSession, folder: str) -> str:
+    return work_path(spark, "distinct_listings", _data_key(folder, DEV))
+
+
 def dedup_dev(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct raw dev rows (all 45 columns, NULL = NULL, NaN = NaN)."""
-    return C.drop_duplicates(raw_dev(spark, folder))
+    """Distinct raw dev rows (all 45 columns, NULL = NULL, NaN = NaN).
+
+    Materialised once per version of the dev table in the shared folder, so
+    the 45-column shuffle is paid once for every job that starts from it.
+    """
+    raw = raw_dev(spark, folder)
+    return _materialised(spark, distinct_table_path(spark, folder),
+                         lambda: C.drop_duplicates(raw), raw.columns)
 
 
 def clean_dev(spark: SparkSession, folder: str, cfg: C.CleaningConfig = C.FINAL_CONFIG) -> DataFrame:
@@ -44,15 +76,9 @@ def clean_dev(spark: SparkSession, folder: str, cfg: C.CleaningConfig = C.FINAL_
     """
     if cfg != C.FINAL_CONFIG:
         return C.clean(dedup_dev(spark, folder), cfg)
-    path = clean_table_path(spark, folder)
-    try:
-        df = spark.read.parquet(path)
-        if df.columns == [f.name for f in S.CLEAN_SCHEMA.fields]:
-            return df
-    except Exception:
-        pass
-    C.clean(dedup_dev(spark, folder), cfg).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _materialised(spark, clean_table_path(spark, folder),
+                         lambda: C.clean(dedup_dev(spark, folder), cfg),
+                         [f.name for f in S.CLEAN_SCHEMA.fields])
 
 
 def clean_table_path(spark: SparkSession, folder: str) -> str:
@@ -82,7 +108,10 @@ def fit_preprocess(spark: SparkSession, folder: str, save: bool = True) -> FE.Pr
     """Fit the feature preprocessing on the cleaned dev listings and persist it."""
     model = FE.fit(clean_dev(spark, folder), FE.FEATURE_CONFIG)
     if save:
-        model.save(spark, model_path(spark, folder))
+        try:
+            model.save(spark, model_path(spark, folder))
+        except Exception:
+            pass
     return model
 
 

@@ -302,6 +302,101 @@ GEO_CELL_SUMMARY = (f"SELECT LONGITUDE, LATITUDE, CAST(count(*) AS BIGINT) AS n,
                     f"FROM ({GEO_POINTS}) GROUP BY LONGITUDE, LATITUDE")
 PREVIEW_ROWS = "SELECT * FROM rentals_test ORDER BY id LIMIT 5"
 
+def _describe(src: str, columns) -> str:
+    parts = []
+    for name, typ in columns:
+        if typ in ("double", "bigint", "int"):
+            x = f"CASE WHEN isnan(CAST({_q(name)} AS DOUBLE)) THEN NULL ELSE CAST({_q(name)} AS DOUBLE) END"
+            parts.append(
+                f"SELECT '{name}' AS \"column\", CAST(count(x) AS BIGINT) AS count, avg(x) AS mean, "
+                f"stddev_samp(x) AS std, min(x) AS min, quantile_cont(x, 0.25) AS q25, "
+                f"quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, max(x) AS max, "
+                f"CAST(NULL AS BIGINT) AS n_unique, CAST(NULL AS VARCHAR) AS top, CAST(NULL AS BIGINT) AS freq "
+                f"FROM (SELECT {x} AS x FROM c)")
+        else:
+            v = f"CAST({_q(name)} AS VARCHAR)"
+            grp = f"(SELECT {v} AS v, count(*) AS n FROM c WHERE {_q(name)} IS NOT NULL GROUP BY 1)"
+            parts.append(
+                f"SELECT '{name}', CAST(count({_q(name)}) AS BIGINT), NULL, NULL, NULL, NULL, NULL, NULL, NULL, "
+                f"CASE WHEN count({_q(name)}) = 0 THEN NULL ELSE CAST(count(DISTINCT {v}) AS BIGINT) END, "
+                f"(SELECT v FROM {grp} ORDER BY n DESC, v ASC LIMIT 1), "
+                f"(SELECT CAST(n AS BIGINT) FROM {grp} ORDER BY n DESC, v ASC LIMIT 1) FROM c")
+    return f"WITH c AS MATERIALIZED ({src}) " + " UNION ALL ".join(parts)
+
+
+DESCRIBE_ALL = _describe("SELECT DISTINCT * FROM rentals_dev", S.RAW_COLUMNS)
+DESCRIBE_CLEAN = _describe(CLEAN_DEV, S.CLEAN_COLUMNS)
+
+
+def _top(src: str, columns, top_n: int = 15) -> str:
+    types = dict(S.CLEAN_COLUMNS)
+    longs = []
+    for c in columns:
+        num = types[c] in ("double", "bigint", "int", "boolean")
+        key = f"CAST(CAST({_q(c)} AS INTEGER) AS DOUBLE)" if types[c] == "boolean" else (
+            f"CAST({_q(c)} AS DOUBLE)" if num else "CAST(NULL AS DOUBLE)")
+        longs.append(f"SELECT '{c}' AS col, {'true' if num else 'false'} AS num, "
+                     f"CAST({_q(c)} AS VARCHAR) AS label, {key} AS k FROM c WHERE {_q(c)} IS NOT NULL")
+    return f"""
+WITH c AS MATERIALIZED ({src}),
+l AS ({" UNION ALL ".join(longs)}),
+g AS (SELECT col, num, label, k, count(*) AS n FROM l GROUP BY col, num, label, k),
+t AS (SELECT col, count(*) AS d, sum(n) AS total FROM g GROUP BY col),
+r AS (SELECT g.*, t.d, t.total,
+             row_number() OVER (PARTITION BY g.col ORDER BY n DESC, k ASC NULLS LAST, label ASC) AS rn,
+             row_number() OVER (PARTITION BY g.col ORDER BY k ASC, label ASC) AS rv
+      FROM g JOIN t USING (col)),
+kept AS (SELECT col, label, n, CASE WHEN d <= {top_n} AND num THEN rv ELSE rn END AS position
+         FROM r WHERE rn <= {top_n})
+SELECT col AS "column", label, CAST(n AS BIGINT) AS n, CAST(position AS INTEGER) AS position FROM kept
+UNION ALL
+SELECT t.col, 'Other', CAST(t.total - (SELECT sum(n) FROM kept WHERE kept.col = t.col) AS BIGINT), {top_n + 1}
+FROM t WHERE t.d > {top_n}
+"""
+
+
+TOP_CATEGORIES = _top(CLEAN_DEV, S.PLACE_CATEGORIES)
+
+
+def _histogram(values_sql: str, clip) -> str:
+    """Equal-width histogram of (column, v) rows; bins by the automatic width rule."""
+    lo_p, hi_p = clip if clip else (0.0, 1.0)
+    return f"""
+WITH r AS MATERIALIZED (SELECT "column", v FROM ({values_sql}) WHERE v IS NOT NULL AND NOT isnan(v)),
+b AS (SELECT "column", count(*) AS n, quantile_cont(v, {lo_p}) AS a, quantile_cont(v, {hi_p}) AS b
+      FROM r GROUP BY "column"),
+x AS (SELECT r."column", least(greatest(v, a), b) AS cv FROM r JOIN b USING ("column")),
+s AS (SELECT "column", avg(cv) AS mean, quantile_cont(cv, 0.25) AS q25, quantile_cont(cv, 0.75) AS q75
+      FROM x GROUP BY "column"),
+p AS (SELECT b.*, s.mean, CASE WHEN b.b > b.a THEN CAST(ceil((b.b - b.a) / least(
+          (b.b - b.a) / (log2(n) + 1.0),
+          greatest(2.0 * (q75 - q25) * pow(n, -1.0 / 3.0), (b.b - b.a) / sqrt(n) / 2.0))) AS BIGINT)
+          ELSE 1 END AS k
+      FROM b JOIN s USING ("column")),
+i0 AS (SELECT x."column", cv, p.a, p.b, p.k, (p.b - p.a) / p.k AS step,
+              least(greatest(CAST(floor(((cv - p.a) / (p.b - p.a)) * p.k) AS BIGINT), 0), p.k - 1) AS idx
+       FROM x JOIN p USING ("column") WHERE p.b > p.a),
+i1 AS (SELECT *, CASE WHEN cv < idx * step + a THEN idx - 1 ELSE idx END AS j FROM i0),
+i2 AS (SELECT "column", CASE WHEN j != k - 1 AND cv >= (CASE WHEN j + 1 >= k THEN b ELSE (j + 1) * step + a END)
+                         THEN j + 1 ELSE j END + 1 AS bin FROM i1
+       UNION ALL SELECT x."column", 1 FROM x JOIN p USING ("column") WHERE NOT p.b > p.a),
+c AS (SELECT "column", bin, count(*) AS n FROM i2 GROUP BY "column", bin),
+bins AS (SELECT "column", a, b, k, mean, unnest(range(1, k + 1)) AS bin FROM p)
+SELECT bins."column", CAST(bins.bin AS INTEGER) AS bin,
+       (bins.bin - 1) * ((b - a) / k) + a AS lo,
+       CASE WHEN bins.bin = k THEN b ELSE bins.bin * ((b - a) / k) + a END AS hi,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS n, mean
+FROM bins LEFT JOIN c ON c."column" = bins."column" AND c.bin = bins.bin
+"""
+
+
+HISTOGRAM = _histogram(_long(CLEAN_DEV, [S.TARGET]), (0.05, 0.95))
+CLIPPED_HISTOGRAMS = _histogram(_long(CLEAN_DEV, S.NUMERIC_FEATURES), (0.01, 0.99))
+LOG_PRICE_HISTOGRAM = _histogram(
+    f"SELECT '{S.TARGET}' AS \"column\", CASE WHEN {_q(S.TARGET)} > -1 THEN ln(1 + {_q(S.TARGET)}) END AS v "
+    f"FROM ({CLEAN_DEV})", None)
+
+
 # Query name -> reference statement.
 REFERENCE_SQL = {
     "drop_columns": DROP_COLUMNS,
@@ -340,4 +435,10 @@ REFERENCE_SQL = {
     "geo_points": GEO_POINTS,
     "geo_cell_summary": GEO_CELL_SUMMARY,
     "preview_rows": PREVIEW_ROWS,
+    "describe_all": DESCRIBE_ALL,
+    "describe_clean": DESCRIBE_CLEAN,
+    "top_categories": TOP_CATEGORIES,
+    "histogram": HISTOGRAM,
+    "clipped_histograms": CLIPPED_HISTOGRAMS,
+    "log_price_histogram": LOG_PRICE_HISTOGRAM,
 }

@@ -129,3 +129,46 @@ def test_stream_survives_restart_and_matches_batch(spark, data_root, scratch, fo
         .groupBy("year", "mes_listing", zone.alias("zone")) \
         .agg(F.count(F.lit(1)).alias("n"), F.median(S.TARGET).alias("median_price")).collect()
     assert compare([tuple(r) for r in monthly], [tuple(r) for r in direct]) is None
+
+
+def _python_value(raw, typ):
+    import re
+    if raw in D.NULL_TOKENS:
+        return None
+    if typ == "string":
+        return raw
+    plain = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", raw)
+    if not plain:
+        return None
+    if typ == "double":
+        return float(raw)
+    v = float(raw)
+    if re.fullmatch(r"[+-]?[0-9]+", raw):
+        return int(raw)
+    return int(v) if v == int(v) else None
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_parse_of_delivered_files_matches_python_csv(spark, data_root, folder):
+    drops = spark.read.parquet(os.path.join(data_root, folder, "rental_drops.parquet"))
+    recs = D.records(D.first_deliveries(drops))
+    got = {(r["file_name"], r["record_no"]): tuple(r)[2:] for r in D.parse_listings(recs).collect()}
+    bad = {(r["file_name"], r["record_no"]): r for r in D.quarantine(recs).collect()}
+    firsts = {}
+    for r in sorted(drops.collect(), key=lambda r: (r["received_at"], r["drop_id"])):
+        firsts.setdefault(r["file_name"], r["content"])
+    n = 0
+    for name, content in firsts.items():
+        body = _python_parse(content)
+        for no, fields in enumerate(body, start=1):
+            n += 1
+            key = (name, no)
+            if len(fields) != 45:
+                assert key in bad, key
+                continue
+            if key in bad:
+                assert bad[key]["reason"] == "open_quote" and no == len(body), key
+                continue
+            want = tuple(_python_value(v, t) for v, (_, t) in zip(fields, S.RAW_COLUMNS))
+            assert got[key] == want, key
+    assert n == len(got) + len(bad)

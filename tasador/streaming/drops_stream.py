@@ -123,7 +123,8 @@ class DropsStream:
 
         touched = keyed(clean_now).select(*keys).distinct()
         history = keyed(self.read("clean").where(F.col("batch_id") <= batch_id))
-        rows = Q.join_on_keys(history, touched, keys, how="left_semi")
+        # At most (months x zones) keys: broadcast, so a hot month never lands in one task.
+        rows = Q.join_on_keys(history, touched, keys, how="left_semi", broadcast_right=True)
         counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
         med = Q.exact_quantiles(rows.where(F.col("price").isNotNull()), keys, "price", [0.5])
         out = Q.join_on_keys(counts, med.select(*keys, F.col("q0").alias("median_price")), keys,

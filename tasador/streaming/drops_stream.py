@@ -69,6 +69,14 @@ class DropsStream:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.path(table)))
 
+    def _write_and_read(self, df: DataFrame, table: str, batch_id: int) -> DataFrame:
+        """Write this batch's rows of ``table`` and read them back (empty if there are none)."""
+        self._write(df, table, batch_id)
+        back = self.read(table)
+        if back is None:
+            return df.limit(0)
+        return back.where(F.col("batch_id") == batch_id).drop("batch_id").select(*df.columns)
+
     # ------------------------------------------------------------ one micro-batch
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -88,8 +96,7 @@ class DropsStream:
             cond = reduce(lambda a, b: a & b,
                           [listings[c].eqNullSafe(prior[c]) for c in S.RAW_NAMES])
             listings = listings.join(prior.select(*S.RAW_NAMES), cond, "left_anti")
-        self._write(listings, "records", batch_id)
-        fresh = self.read("records").where(F.col("batch_id") == batch_id).drop("batch_id")
+        fresh = self._write_and_read(listings, "records", batch_id)
 
         parsed = C.parse_phase(fresh, self.cfg)
         exprs = C.audit_expressions(parsed, self.cfg)
@@ -101,8 +108,7 @@ class DropsStream:
         self._write(audit, "audit", batch_id)
 
         cleaned = C.repair(parsed, self.cfg)
-        self._write(cleaned, "clean", batch_id)
-        clean_now = self.read("clean").where(F.col("batch_id") == batch_id).drop("batch_id")
+        clean_now = self._write_and_read(cleaned, "clean", batch_id)
 
         if self.model is not None:
             feats = C.any_flag(FE.transform(clean_now, self.model, FE.FEATURE_CONFIG),
@@ -122,7 +128,10 @@ class DropsStream:
                 .where(F.col("year").isNotNull() & F.col("mes_listing").isNotNull())
 
         touched = keyed(clean_now).select(*keys).distinct()
-        history = keyed(self.read("clean").where(F.col("batch_id") <= batch_id))
+        done = self.read("clean")
+        if done is None:
+            return
+        history = keyed(done.where(F.col("batch_id") <= batch_id))
         # At most (months x zones) keys: broadcast, so a hot month never lands in one task.
         rows = Q.join_on_keys(history, touched, keys, how="left_semi", broadcast_right=True)
         counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
@@ -148,9 +157,12 @@ class DropsStream:
         return df.drop("batch_id") if df is not None else \
             self.spark.createDataFrame([], S.CLEAN_SCHEMA)
 
-    def features_table(self) -> DataFrame | None:
+    def features_table(self) -> DataFrame:
         df = self.read("features")
-        return df.drop("batch_id") if df is not None else None
+        if df is not None:
+            return df.drop("batch_id")
+        empty = self.clean_table().limit(0)
+        return empty.withColumn("LuxuryAmenities", F.lit(None).cast("boolean"))
 
     def audit_table(self) -> DataFrame:
         df = self.read("audit")

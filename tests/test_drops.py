@@ -172,3 +172,18 @@ def test_parse_of_delivered_files_matches_python_csv(spark, data_root, folder):
             want = tuple(_python_value(v, t) for v, (_, t) in zip(fields, S.RAW_COLUMNS))
             assert got[key] == want, key
     assert n == len(got) + len(bad)
+
+
+def test_stream_with_a_fully_malformed_first_file(spark, scratch):
+    # A made-up delivery whose only record has too few fields, then a good one.
+    bad = "\n".join([HEADER, "1,2,3", ""])
+    good = "\n".join([HEADER, _record(1, year="2021"), _record(2, year="2021"), ""])
+    rows = [{"drop_id": 1, "file_name": "f1.csv", "received_at": dt.datetime(2021, 2, 1), "content": bad},
+            {"drop_id": 2, "file_name": "f2.csv", "received_at": dt.datetime(2021, 2, 2), "content": good}]
+    src = os.path.join(scratch, "incoming")
+    _write_drops(src, rows, 0)
+    stream = DropsStream(spark, os.path.join(scratch, "out"))
+    run_to_end(stream, drops_source(spark, src, max_files_per_trigger=1))
+    assert stream.clean_table().count() == 2
+    assert stream.read("quarantine").count() == 1
+    assert stream.monthly_table().count() == 1

@@ -329,9 +329,10 @@ def density_curve(long_df: DataFrame, keys, value: str, clip_probs=None, points:
     """Gaussian kernel density of the (clipped) values at ``points`` even points.
 
     Bandwidth h = s n^(-1/5) (Scott), s the sample standard deviation.  All
-    points are evaluated in one aggregation over the distinct values (one sum
-    per point), so no grid is joined to the data.  count_scale multiplies the
-    density by n and the histogram's bin width.
+    points are evaluated in one aggregation over the distinct values: each
+    distinct value is paired with the fixed grid of ``points`` positions (a
+    constant, not data) and the kernel sums are combined map-side per point.
+    count_scale multiplies the density by n and the histogram's bin width.
     """
     spark = long_df.sparkSession
     vc, params = histogram_params(long_df, keys, value, clip_probs)
@@ -356,14 +357,13 @@ def density_curve(long_df: DataFrame, keys, value: str, clip_probs=None, points:
             continue
         h = s * n ** (-0.2)
         xs = [a + i * (b - a) / (points - 1) for i in range(points)]
-        sums = sub.agg(*[F.sum(F.col("_c") * F.exp(F.lit(-0.5) * F.pow((F.lit(x) - F.col("_cv")) / F.lit(h), 2)))
-                         .alias(f"d{i}") for i, x in enumerate(xs)])
         norm = 1.0 / (n * h * math.sqrt(2.0 * math.pi))
         width = (b - a) / k if k else 0.0
         label = p["keys"][0] if vc.keys != [_SERIES] else None
-        stacked = sums.select(F.explode(F.array(*[
-            F.struct(F.lit(i).alias("i"), F.lit(x).alias("x"), (F.col(f"d{i}") * F.lit(norm)).alias("density"))
-            for i, x in enumerate(xs)])).alias("p")).select("p.*")
+        grid = sub.select("_c", "_cv", F.posexplode(F.array(*[F.lit(x) for x in xs])).alias("i", "x"))
+        kern = F.exp(F.lit(-0.5) * F.pow((F.col("x") - F.col("_cv")) / F.lit(h), 2))
+        stacked = grid.groupBy("i", "x").agg(
+            (F.sum(F.col("_c") * kern) * F.lit(norm)).alias("density"))
         frames.append(stacked.select(F.lit(label).cast("string").alias(key_name), "i", "x", "density",
                                      (F.col("density") * F.lit(n * width)).alias("count_scale")))
     if not frames:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tasador import schema as S
 from tasador.operators import cleaning as C
 from tasador.operators import features as FE
-from tasador.session import read_table, table_path, work_path
+from tasador.session import path_exists, read_table, table_path, work_path
 
 DEV, TEST, DROPS = "rentals_dev", "rentals_test", "rental_drops"
 
@@ -36,12 +36,13 @@ def _materialised(spark: SparkSession, path: str, build, columns) -> DataFrame:
     Nothing is ever replaced: if ``path`` holds something unreadable or of
     another shape, the table is built into a fresh folder beside it.
     """
-    try:
-        df = spark.read.parquet(path)
-        if df.columns == list(columns):
-            return df
-    except Exception:
-        pass
+    if path_exists(spark, path) is not False:
+        try:
+            df = spark.read.parquet(path)
+            if df.columns == list(columns):
+                return df
+        except Exception:
+            pass
     try:
         build().write.mode("errorifexists").parquet(path)
         return spark.read.parquet(path)
@@ -118,10 +119,12 @@ def fit_preprocess(spark: SparkSession, folder: str, save: bool = True) -> FE.Pr
 def preprocess_model(spark: SparkSession, folder: str) -> FE.PreprocessModel:
     """The stored preprocessing of these dev listings, fitted once if absent."""
     path = model_path(spark, folder)
-    try:
-        return FE.PreprocessModel.load(spark, path)
-    except Exception:
-        return fit_preprocess(spark, folder)
+    if path_exists(spark, path) is not False:
+        try:
+            return FE.PreprocessModel.load(spark, path)
+        except Exception:
+            pass
+    return fit_preprocess(spark, folder)
 
 
 def features_of(df: DataFrame, model: FE.PreprocessModel) -> DataFrame:

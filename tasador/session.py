@@ -69,6 +69,16 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool | None:
+    """Whether ``path`` exists, through the session's Hadoop file system; None if unknown."""
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    except Exception:
+        return None
+
+
 def read_table(spark: SparkSession, folder: str, name: str):
     """Read one Parquet table of a data folder."""
     return spark.read.parquet(table_path(folder, name))

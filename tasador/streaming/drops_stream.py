@@ -33,6 +33,7 @@ from tasador import schema as S
 from tasador.operators import cleaning as C
 from tasador.operators import features as FE
 from tasador.operators import quantiles as Q
+from tasador.session import path_exists
 from tasador.sources import drops as D
 
 TABLES = ("files", "quarantine", "records", "clean", "audit", "features", "monthly")
@@ -56,6 +57,8 @@ class DropsStream:
 
     def read(self, table: str, before: int | None = None) -> DataFrame | None:
         """A state or output table, optionally only the batches before ``before``."""
+        if path_exists(self.spark, self.path(table)) is False:
+            return None
         try:
             df = self.spark.read.parquet(self.path(table))
         except AnalysisException:

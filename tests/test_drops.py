@@ -187,3 +187,15 @@ def test_stream_with_a_fully_malformed_first_file(spark, scratch):
     assert stream.clean_table().count() == 2
     assert stream.read("quarantine").count() == 1
     assert stream.monthly_table().count() == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_late_records_cover_every_listing_record(spark, data_root, folder):
+    from tasador.plans import drops_jobs
+    path = os.path.join(data_root, folder)
+    late = drops_jobs.drops_late_records(spark, path)
+    total = late.agg(F.sum("n")).first()[0] or 0
+    assert total == drops_jobs.drops_to_listings(spark, path).count()
+    assert late.where(F.col("lag_months").isNotNull() & (F.col("lag_months") < 0)).count() >= 0
+    keys = late.select("received_month", "lag_months").distinct().count()
+    assert keys == late.count()

@@ -196,6 +196,5 @@ def test_late_records_cover_every_listing_record(spark, data_root, folder):
     late = drops_jobs.drops_late_records(spark, path)
     total = late.agg(F.sum("n")).first()[0] or 0
     assert total == drops_jobs.drops_to_listings(spark, path).count()
-    assert late.where(F.col("lag_months").isNotNull() & (F.col("lag_months") < 0)).count() >= 0
     keys = late.select("received_month", "lag_months").distinct().count()
     assert keys == late.count()

@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tasador.llm import packing, wavelet
+from tasador.llm import contamination, packing, quality, secrets, simhash, wavelet
 from tasador.session import read_table, work_path
 
 #: Longest training sequence, in token ids.
@@ -35,3 +36,38 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     return packing.pack(docs, tokenizer_file("word_bpe_49k.json"), end_id=0, capacity=SEQUENCE_TOKENS)
+
+
+def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures every document once and judges it by the base rules and by the standard policy."""
+    rows = quality.ledger(read_table(spark, folder, "documents"))
+    return rows.select(
+        "doc_id", *(F.col(f"ledger.{x}") for x in quality.MEASURES[:5]), (~quality.keeps("base")).alias("base_failed"),
+        quality.keeps("standard").alias("kept"), F.col("ledger.failed").alias("failed_rules"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Gives every document its SimHash and the first document of its group of near duplicates."""
+    found = simhash.near_duplicates(read_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Finds verbatim benchmark passages of ten words or more in every document."""
+    found = contamination.find_matches(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    items = contamination.items_found()
+    return found.select(
+        "doc_id", F.col("found.n_words").alias("n_words"), contamination.hit_words().alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        contamination.is_contaminated().alias("contaminated"), F.col("found.matches").alias("matches"))
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Scans every document for secrets with a forest trained on findings that their format labels."""
+    docs = read_table(spark, folder, "documents")
+    return secrets.scan(docs, secret_forest(docs), path_col="source")
+
+
+def secret_forest(docs: DataFrame) -> secrets.Forest:
+    found = secrets.first_findings(docs, path_col="source")
+    return secrets.train(found.withColumn("label", secrets.label_by_format()))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tasador.llm import arrow_text as A
-from tasador.llm.tokens import WordEncoder
+from tasador.llm.tokens import word_encoder
 from tasador.session import reliable_checkpoint
 
 #: Pieces ranked by one task.
@@ -124,7 +124,7 @@ def cut(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, *, keep_spa
     """One row per piece: documents longer than ``capacity`` ids are cut, the others are whole."""
 
     def pieces(batches):
-        encoder = WordEncoder(tokenizer, keep_spaces)
+        encoder = word_encoder(tokenizer, keep_spaces)
         for batch in batches:
             for start, stop in A.text_slices(batch.column("text")):
                 part = batch.slice(start, stop - start)

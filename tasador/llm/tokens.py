@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import string
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,15 @@ import pyarrow as pa
 from tasador.llm import arrow_text as A
 
 #: Distinct pieces that a worker remembers before it starts afresh.
-REMEMBERED = 3_000_000
+REMEMBERED = 1_500_000
+
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str, keep_spaces: bool) -> "WordEncoder":
+    """The worker's encoder for a tokenizer file; it outlives a task, with the pieces it knows."""
+    return WordEncoder(path, keep_spaces)
+
 
 _ASCII_LETTER = A.byte_class((0x41, 0x5A), (0x61, 0x7A))
 _LATIN_TAIL = A.byte_class((0x80, 0x96), (0x98, 0xB6), (0xB8, 0xBF))  # after 0xC3: all but × and ÷

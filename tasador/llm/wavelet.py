@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tasador.llm import arrow_text as A
-from tasador.llm.tokens import WordEncoder
+from tasador.llm.tokens import word_encoder
 
 #: Ids in a shard, and bytes of text dealt to one task.
 SHARD_TOKENS = 4 << 20
@@ -141,7 +141,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, *, kee
     tasks = max(1, math.ceil(total / TASK_BYTES))
 
     def shards(batches):
-        encoder = WordEncoder(tokenizer, keep_spaces)
+        encoder = word_encoder(tokenizer, keep_spaces)
         bits = max(encoder.tokenizer.get_vocab_size() - 1, end_id).bit_length()
         kind = np.uint16 if bits <= 16 else np.uint32
         held, count, number = [], 0, TaskContext.get().partitionId() << 32

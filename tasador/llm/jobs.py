@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasador.llm import contamination, packing, quality, secrets, simhash, wavelet
+from tasador.llm import contamination, packing, quality, repeats, secrets, simhash, wavelet
 from tasador.session import read_table, work_path
 
 #: Longest training sequence, in token ids.
@@ -71,3 +71,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def secret_forest(docs: DataFrame) -> secrets.Forest:
     found = secrets.first_findings(docs, path_col="source")
     return secrets.train(found.withColumn("label", secrets.label_by_format()))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Removes from every document the passages of 50 words or more that an earlier document has."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasador.llm import contamination, packing, quality, repeats, secrets, simhash, wavelet
+from tasador.llm import contamination, packing, quality, repeats, secrets, simhash, toxicity, wavelet
 from tasador.session import read_table, work_path
 
 #: Longest training sequence, in token ids.
@@ -76,3 +76,11 @@ def secret_forest(docs: DataFrame) -> secrets.Forest:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Removes from every document the passages of 50 words or more that an earlier document has."""
     return repeats.remove_repeats(read_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores every document for toxicity; a fifth of the labels, by a hash of the id, is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    scores = toxicity.score(read_table(spark, folder, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

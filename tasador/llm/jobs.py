@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasador.llm import contamination, packing, quality, repeats, secrets, simhash, toxicity, wavelet
+from tasador.llm import (
+    chat,
+    contamination,
+    packing,
+    quality,
+    repeats,
+    secrets,
+    simhash,
+    toxicity,
+    warc,
+    wavelet,
+)
 from tasador.session import read_table, work_path
 
 #: Longest training sequence, in token ids.
@@ -84,3 +95,19 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").where(~held_out)
     scores = toxicity.score(read_table(spark, folder, "documents"), labels)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all web pages to WARC archives, stores equal payloads once, and reads the archives back."""
+    pages = read_table(spark, folder, "pages")
+    path = work_path(spark, "archive", unique=True)
+    warc.write_archive(pages, path)
+    kind = pages.schema["page_id"].dataType
+    return warc.read_archive(spark, path).select(
+        F.col("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast(kind).alias("refers_to"), "url")
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Repairs the order of roles in all conversations and renders them as training text."""
+    return chat.format_conversations(read_table(spark, folder, "conversations"))

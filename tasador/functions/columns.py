@@ -111,12 +111,3 @@ def zscore(c: str | Column, mean, std) -> Column:
     if mean is None or std is None or std == 0 or std != std:
         return F.lit(None).cast("double")
     return (x - F.lit(float(mean))) / F.lit(float(std))
-
-
-def text_label(c: str | Column) -> Column:
-    """The text form of a value: '2.0' for a double, 'true' for a boolean."""
-    return col_of(c).cast("string")
-
-
-def is_numeric_type(dtype: T.DataType) -> bool:
-    return isinstance(dtype, T.NumericType)

@@ -56,7 +56,6 @@ class CleaningConfig:
     nan_to_null: bool = True
     months_col: str = "meses_desde_comienzo"
     month_col: str = "mes_listing"
-    extra: dict = field(default_factory=dict)
 
     def with_changes(self, **kw) -> "CleaningConfig":
         return replace(self, **kw)

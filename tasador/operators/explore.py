@@ -260,10 +260,11 @@ def geo_cell_summary(points: DataFrame, lon: str, lat: str) -> DataFrame:
 def sample_rows(df: DataFrame, n: int = 10000, seed: int = 42) -> DataFrame:
     """A reproducible sample of exactly min(n, rows) rows without replacement.
 
-    Rows are ranked by a 64-bit hash of the seed and the row (then the row
-    itself, so ties are deterministic) and the first ``n`` taken: a top-n sort
-    that keeps at most n rows per task.
+    Rows are ranked by a 64-bit hash of the seed, the row and its number among
+    equal rows, so each copy is drawn by itself.  Equal rows are counted first
+    and the count unfolded again, which holds no group of copies in one task.
     """
     cols = [_q(c) for c in df.columns]
-    h = F.xxhash64(F.lit(seed), *cols)
-    return df.orderBy(h, *cols).limit(n)
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    single = counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"))
+    return single.orderBy(F.xxhash64(F.lit(seed), *cols, "_copy"), *cols, "_copy").limit(n).drop("_copy")

@@ -9,6 +9,7 @@ refits on the data it transforms.
 from __future__ import annotations
 
 import json
+import time
 import warnings
 from dataclasses import dataclass, field
 
@@ -83,12 +84,20 @@ class PreprocessModel:
         return m
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Persist as a small Parquet table at a new ``path`` (an existing one is an error)."""
-        self.to_frame(spark).coalesce(1).write.mode("errorifexists").parquet(path)
+        """Add to the small Parquet table at ``path``; :meth:`load` takes the parameters saved last."""
+        saved = self.to_frame(spark).withColumn("saved_at", F.lit(time.time_ns()))
+        saved.coalesce(1).write.mode("append").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PreprocessModel":
-        return cls.from_frame(spark.read.parquet(path))
+        return cls.from_frame(cls.saved(spark, path))
+
+    @staticmethod
+    def saved(spark: SparkSession, path: str) -> DataFrame:
+        """The table of the parameters saved last at ``path``."""
+        table = spark.read.parquet(path)
+        last = table.agg(F.max("saved_at")).first()[0]
+        return table.where(F.col("saved_at") == last).drop("saved_at")
 
 
 def log_transform(df: DataFrame, cols) -> DataFrame:

@@ -164,9 +164,10 @@ def categorical_report(df: DataFrame, cols, threshold: float = 10.0) -> DataFram
                      F.try_divide(F.lit(100.0) * F.col("n_null"), F.lit(float(rows))).alias("null_pct"),
                      "is_flag", F.when(flag, tp).alias("true_pct"), F.when(flag, fp).alias("false_pct"),
                      F.when(flag, lowv).alias("low_variance"))
-    names = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "column string, _pos int")
-    out = names.join(per, "column", "left")
-    return out.select("column", F.coalesce(F.col("present"), F.lit(False)).alias("present"),
+    names = spark.createDataFrame([(c, i, c in found) for i, c in enumerate(cols)],
+                                  "column string, _pos int, present boolean")
+    out = names.join(per.drop("present"), "column", "left")
+    return out.select("column", "present",
                       "n_values", "n_null", "null_pct", "is_flag", "true_pct", "false_pct",
                       "low_variance", "_pos").orderBy("_pos").drop("_pos")
 

@@ -42,19 +42,8 @@ def long_values(df: DataFrame, cols, key: str = "column", value: str = "v") -> D
     return df.select(F.explode(F.array(*items)).alias("_kv")).select(f"_kv.{key}", f"_kv.{value}")
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def join_on_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner",
-                 broadcast_right: bool = False) -> DataFrame:
+def join_on_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
     """Join on ``keys`` with NULL matching NULL, keeping one copy of the keys."""
-    if broadcast_right:
-        right = F.broadcast(right)
     r = right.select(*[F.col(f"`{k}`").alias(f"_rk_{i}") for i, k in enumerate(keys)],
                      *[F.col(f"`{c}`") for c in right.columns if c not in keys])
     cond = None
@@ -155,15 +144,18 @@ def approx_quantiles(long_df: DataFrame, keys, value: str, probs,
                      accuracy: int = 10000) -> DataFrame:
     """keys..., n, q0..: sketched quantiles with rank error about 1 / accuracy.
 
-    Returned values are data values (no interpolation).
+    A sketch answers with a data value at or just below the rank.  Asked from
+    both ends, it gives the values around the rank, and their mean is returned:
+    the exact median for groups that the sketch holds whole.
     """
     keys = list(keys)
     df = long_df.withColumn(value, nan_to_null(F.col(value).cast("double"))) \
         .where(F.col(value).isNotNull())
-    pa = F.percentile_approx(F.col(value), [float(p) for p in probs], accuracy)
+    low = F.percentile_approx(F.col(value), [float(p) for p in probs], accuracy)
+    high = F.percentile_approx(-F.col(value), [1 - float(p) for p in probs], accuracy)
     g = df.groupBy(*keys) if keys else df.groupBy()
-    out = g.agg(F.count(F.lit(1)).alias("n"), pa.alias("_qa"))
-    return out.select(*keys, "n", *[F.col("_qa")[j].alias(f"q{j}") for j in range(len(probs))])
+    out = g.agg(F.count(F.lit(1)).alias("n"), low.alias("_low"), high.alias("_high"))
+    return out.select(*keys, "n", *[((F.col("_low")[j] - F.col("_high")[j]) / 2).alias(f"q{j}") for j in range(len(probs))])
 
 
 # ---------------------------------------------------------------- box statistics
@@ -173,7 +165,7 @@ BOX_FIELDS = ["n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers
 
 def _whiskers(counts: DataFrame, quart: DataFrame, keys, value: str) -> DataFrame:
     """Whiskers and outliers from (keys, value, _c) and per-series quartiles."""
-    j = join_on_keys(counts, quart, keys, broadcast_right=True)
+    j = join_on_keys(counts, quart, keys)
     iqr = F.col("q3") - F.col("q1")
     lof = F.col("q1") - F.lit(1.5) * iqr
     hif = F.col("q3") + F.lit(1.5) * iqr
@@ -247,15 +239,6 @@ def bin_index(v: Column, a: Column, b: Column, k: Column) -> Column:
     return F.when(k <= 1, F.lit(1)).otherwise(idx + 1)
 
 
-@dataclass
-class HistogramParams:
-    keys: list
-    n: int
-    a: float
-    b: float
-    k: int
-
-
 def histogram_params(long_df: DataFrame, keys, value: str, clip_probs=None):
     """Per-series clip bounds, quartiles of the clipped values and bin counts.
 
@@ -301,7 +284,7 @@ def histogram(long_df: DataFrame, keys, value: str, clip_probs=None,
         return spark.createDataFrame([], f"{key_name} string, bin int, lo double, hi double, "
                                          "n bigint, mean double")
     pf = _params_frame(spark, vc, params)
-    j = join_on_keys(vc.counts, pf, vc.keys, broadcast_right=True)
+    j = join_on_keys(vc.counts, pf, vc.keys)
     cv = F.least(F.greatest(F.col(vc.value), F.col("_a")), F.col("_b"))
     j = j.withColumn("_cv", cv).withColumn("bin", bin_index(F.col("_cv"), F.col("_a"),
                                                             F.col("_b"), F.col("_k")))

@@ -6,6 +6,9 @@ Each job takes (spark, folder) and returns a DataFrame; the folder holds the
 
 from __future__ import annotations
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from tasador.operators import quantiles as Q
 from tasador.plans.listings import (clean_dev, clean_test, dedup_dev, dev_features, features_of,
                                     fit_preprocess, model_path, preprocess_model, raw_dev, raw_test,
                                     test_features, with_luxury)
-from tasador.session import work_path
+from tasador.session import reliable_checkpoint, work_path
 
 # ---------------------------------------------------------------- profiling
 
@@ -240,18 +243,49 @@ def standardize_apply(spark: SparkSession, folder: str) -> DataFrame:
 
 def preprocess_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Learned capping bounds and scaling moments, persisted for replay."""
-    model = fit_preprocess(spark, folder, save=True)
-    return spark.read.parquet(model_path(spark, folder))
+    fit_preprocess(spark, folder)
+    return FE.PreprocessModel.saved(spark, model_path(spark, folder))
 
 
 def clean_to_features(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Model features of the cleaned dev listings, written and read back."""
-    model = fit_preprocess(spark, folder, save=True)
+    clean = clean_dev(spark, folder)
+    model = fit_preprocess(spark, folder, clean)
     out = out or work_path(spark, "features", unique=True)
-    features_of(clean_dev(spark, folder), model).write.mode("errorifexists").parquet(out)
+    features_of(clean, model).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
 def test_to_features(spark: SparkSession, folder: str) -> DataFrame:
     """Test listings cleaned and prepared with the stored dev preprocessing."""
     return test_features(spark, folder)
+
+
+def rent_price_by_neighbourhood_median(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median rent and rent per square metre of each neighbourhood, with counts and position.
+
+    Spellings that differ in case, padding or the encoding of accents are one
+    neighbourhood; listings without one are a group of their own.
+    """
+
+    @F.arrow_udf("string")
+    def folded(names: pa.Array) -> pa.Array:
+        coded = names.dictionary_encode()  # few names, many listings
+        known = [unicodedata.normalize("NFC", x).lower().strip() or None for x in coded.dictionary.to_pylist()]
+        return pa.array(known, pa.string()).take(coded.indices)
+
+    name = folded(F.col("ITE_ADD_NEIGHBORHOOD_NAME"))
+    rows = reliable_checkpoint(clean_dev(spark, folder).select(
+        name.alias("neighbourhood"), F.col(S.TARGET).alias("rent"),
+        F.try_divide(F.col(S.TARGET), F.col("STotalM2")).alias("rent_m2"), "LONGITUDE", "LATITUDE"))
+    placed = F.col("LONGITUDE").isNotNull() & F.col("LATITUDE").isNotNull()
+    out = rows.groupBy("neighbourhood").agg(
+        F.count(F.lit(1)).alias("n_listings"), F.avg(F.when(placed, F.col("LONGITUDE"))).alias("longitude"),
+        F.avg(F.when(placed, F.col("LATITUDE"))).alias("latitude"))
+    for value in ("rent", "rent_m2"):
+        median = Q.exact_quantiles(rows.select("neighbourhood", value), ["neighbourhood"], value, [0.5])
+        out = Q.join_on_keys(out, median.select(
+            "neighbourhood", F.col("n").alias(f"n_{value}"), F.col("q0").alias(f"median_{value}")), ["neighbourhood"], "left")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return out.select("neighbourhood", "n_listings", count("n_rent"), "median_rent", count("n_rent_m2"),
+                      "median_rent_m2", "longitude", "latitude")

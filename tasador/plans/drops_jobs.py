@@ -39,9 +39,14 @@ def drops_redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     return D.redelivered_files(read_table(spark, folder, DROPS))
 
 
-def run_stream(spark: SparkSession, folder: str, with_features: bool = False) -> DropsStream:
-    """Run the incremental ingest over the delivery table of ``folder`` into a new root."""
-    root = work_path(spark, "drops_stream", unique=True)
+def run_stream(spark: SparkSession, folder: str, with_features: bool = False,
+               root: str | None = None) -> DropsStream:
+    """Run the incremental ingest over the delivery table of ``folder``.
+
+    An earlier ``root`` is resumed: files it has processed are not read again.
+    Without one a new root is begun.
+    """
+    root = root or work_path(spark, "drops_stream", unique=True)
     model = preprocess_model(spark, folder) if with_features else None
     stream = DropsStream(spark, root, model=model)
     run_to_end(stream, drops_source(spark, folder, pattern=f"{DROPS}.parquet",

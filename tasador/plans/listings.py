@@ -8,8 +8,6 @@ DataFrame, except where a statistic must be fitted first.
 from __future__ import annotations
 
 import hashlib
-import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +15,7 @@ from pyspark.sql import functions as F
 from tasador import schema as S
 from tasador.operators import cleaning as C
 from tasador.operators import features as FE
-from tasador.session import path_exists, read_table, table_path, work_path
+from tasador.session import path_exists, read_table, reliable_checkpoint, work_path
 
 DEV, TEST, DROPS = "rentals_dev", "rentals_test", "rental_drops"
 
@@ -30,60 +28,18 @@ def raw_test(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TEST)
 
 
-def _materialised(spark: SparkSession, path: str, build, columns) -> DataFrame:
-    """Read the Parquet table at ``path``; build and write it first if it is absent.
-
-    Nothing is ever replaced: if ``path`` holds something unreadable or of
-    another shape, the table is built into a fresh folder beside it.
-    """
-    if path_exists(spark, path) is not False:
-        try:
-            df = spark.read.parquet(path)
-            if df.columns == list(columns):
-                return df
-        except Exception:
-            pass
-    try:
-        build().write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
-    except Exception:
-        fresh = f"{path}-{uuid.uuid4().hex[:12]}"
-        build().write.mode("errorifexists").parquet(fresh)
-        return spark.read.parquet(fresh)
-
-
-def distinct_table_path(spark: SparkSession, folder: str) -> str:
-    return work_path(spark, "distinct_listings", _data_key(folder, DEV))
-
-
 def dedup_dev(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct raw dev rows (all 45 columns, NULL = NULL, NaN = NaN).
-
-    Materialised once per version of the dev table in the shared folder, so
-    the 45-column shuffle is paid once for every job that starts from it.
-    """
-    raw = raw_dev(spark, folder)
-    return _materialised(spark, distinct_table_path(spark, folder),
-                         lambda: C.drop_duplicates(raw), raw.columns)
+    """Distinct raw dev rows (all 45 columns, NULL = NULL, NaN = NaN)."""
+    return C.drop_duplicates(raw_dev(spark, folder))
 
 
 def clean_dev(spark: SparkSession, folder: str, cfg: C.CleaningConfig = C.FINAL_CONFIG) -> DataFrame:
     """The cleaned dev listings: distinct raw rows, then the row-by-row cleaning.
 
-    With the final configuration the result is materialised once per version
-    of the dev table (path, size and modification time) as Parquet in the
-    shared folder, and later jobs read that table: the de-duplication shuffle
-    of all 45 columns is paid once, not by every analysis.
+    Checkpointed for the job that asks, since most jobs pass over the rows more
+    than once; every call starts from the table as it is then.
     """
-    if cfg != C.FINAL_CONFIG:
-        return C.clean(dedup_dev(spark, folder), cfg)
-    return _materialised(spark, clean_table_path(spark, folder),
-                         lambda: C.clean(dedup_dev(spark, folder), cfg),
-                         [f.name for f in S.CLEAN_SCHEMA.fields])
-
-
-def clean_table_path(spark: SparkSession, folder: str) -> str:
-    return work_path(spark, "clean_listings", _data_key(folder, DEV))
+    return reliable_checkpoint(C.clean(dedup_dev(spark, folder), cfg))
 
 
 def clean_test(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,40 +47,31 @@ def clean_test(spark: SparkSession, folder: str) -> DataFrame:
     return C.clean(raw_test(spark, folder), C.FINAL_CONFIG)
 
 
-def _data_key(folder: str, name: str) -> str:
-    path = table_path(folder, name)
-    try:
-        st = os.stat(path)
-        stamp = f"{st.st_size}-{int(st.st_mtime)}"
-    except OSError:
-        stamp = ""
-    return hashlib.sha1(f"{os.path.abspath(path)}|{stamp}".encode()).hexdigest()[:16]
+def data_version(table: DataFrame) -> str:
+    """Names the state of a table's files: it changes when one is added, replaced or removed.
+
+    Spark lists the files, so any file system and partitioned folders will do.
+    """
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return hashlib.sha1(repr(tuple(state)).encode()).hexdigest()[:16]
 
 
 def model_path(spark: SparkSession, folder: str) -> str:
-    return work_path(spark, "preprocess", _data_key(folder, DEV))
+    return work_path(spark, "preprocess", data_version(raw_dev(spark, folder)))
 
 
-def fit_preprocess(spark: SparkSession, folder: str, save: bool = True) -> FE.PreprocessModel:
-    """Fit the feature preprocessing on the cleaned dev listings and persist it."""
-    model = FE.fit(clean_dev(spark, folder), FE.FEATURE_CONFIG)
-    if save:
-        try:
-            model.save(spark, model_path(spark, folder))
-        except Exception:
-            pass
+def fit_preprocess(spark: SparkSession, folder: str, clean: DataFrame | None = None) -> FE.PreprocessModel:
+    """Fit the feature preprocessing on the cleaned dev listings and store it for later sessions."""
+    model = FE.fit(clean_dev(spark, folder) if clean is None else clean, FE.FEATURE_CONFIG)
+    model.save(spark, model_path(spark, folder))
     return model
 
 
-def preprocess_model(spark: SparkSession, folder: str) -> FE.PreprocessModel:
-    """The stored preprocessing of these dev listings, fitted once if absent."""
+def preprocess_model(spark: SparkSession, folder: str, clean: DataFrame | None = None) -> FE.PreprocessModel:
+    """The preprocessing last stored for the dev listings as they are now, fitted if there is none."""
     path = model_path(spark, folder)
-    if path_exists(spark, path) is not False:
-        try:
-            return FE.PreprocessModel.load(spark, path)
-        except Exception:
-            pass
-    return fit_preprocess(spark, folder)
+    return FE.PreprocessModel.load(spark, path) if path_exists(spark, path) else fit_preprocess(spark, folder, clean)
 
 
 def features_of(df: DataFrame, model: FE.PreprocessModel) -> DataFrame:
@@ -134,8 +81,8 @@ def features_of(df: DataFrame, model: FE.PreprocessModel) -> DataFrame:
 
 def dev_features(spark: SparkSession, folder: str) -> DataFrame:
     """clean_to_features rows: fitted on, and applied to, the cleaned dev listings."""
-    model = preprocess_model(spark, folder)
-    return features_of(clean_dev(spark, folder), model)
+    clean = clean_dev(spark, folder)
+    return features_of(clean, preprocess_model(spark, folder, clean))
 
 
 def test_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,10 +94,3 @@ def test_features(spark: SparkSession, folder: str) -> DataFrame:
 def with_luxury(df: DataFrame) -> DataFrame:
     return C.any_flag(df, S.LUXURY_COLS, "LuxuryAmenities")
 
-
-def drop_nan(df: DataFrame) -> DataFrame:
-    return C.nan_to_null_all(df)
-
-
-def positive(df: DataFrame, col: str) -> DataFrame:
-    return df.where(F.col(col).isNotNull())

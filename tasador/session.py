@@ -18,16 +18,8 @@ from pyspark.sql import SparkSession
 
 
 def _configured_dir(spark: SparkSession) -> str | None:
-    try:
-        found = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        found = None
-    if found:
-        return found
-    try:
-        return spark.conf.get("spark.checkpoint.dir", None) or None
-    except Exception:
-        return None
+    # The setting comes first: Spark's own answer is a subfolder that only this session uses.
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -39,11 +31,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     found = _configured_dir(spark)
     if found:
-        try:
-            if not spark.sparkContext.getCheckpointDir():
-                spark.sparkContext.setCheckpointDir(found)
-        except Exception:
-            pass
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(found)
         return found.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):

@@ -135,8 +135,7 @@ class DropsStream:
         if done is None:
             return
         history = keyed(done.where(F.col("batch_id") <= batch_id))
-        # At most (months x zones) keys: broadcast, so a hot month never lands in one task.
-        rows = Q.join_on_keys(history, touched, keys, how="left_semi", broadcast_right=True)
+        rows = Q.join_on_keys(history, touched, keys, how="left_semi")
         counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
         med = Q.exact_quantiles(rows.where(F.col("price").isNotNull()), keys, "price", [0.5])
         out = Q.join_on_keys(counts, med.select(*keys, F.col("q0").alias("median_price")), keys,
@@ -194,9 +193,15 @@ def drops_source(spark: SparkSession, folder: str, pattern: str = "*.parquet",
 
 
 def run_to_end(stream: DropsStream, source: DataFrame, checkpoint: str | None = None,
-               timeout_s: float = 3600.0) -> None:
-    """Process everything available now and wait for the query to finish."""
+               timeout_s: float | None = None) -> None:
+    """Process everything available now and wait until all of it is done.
+
+    With ``timeout_s`` the query is stopped at that limit and TimeoutError
+    raised; it goes on where it stopped when it is started again.
+    """
     q = stream.start(source, checkpoint, available_now=True)
-    q.awaitTermination(timeout_s)
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
+    if timeout_s is None:
+        q.awaitTermination()
+    elif not q.awaitTermination(timeout_s):
+        q.stop()
+        raise TimeoutError(f"the stream was not done after {timeout_s} s")

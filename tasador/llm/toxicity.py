@@ -70,7 +70,8 @@ def learn_lexicon(texts: DataFrame) -> np.ndarray:
                 [pa.array(each.view(np.int64)), pa.array(np.bincount(back, toxic, len(each))),
                  pa.array(np.bincount(back, 1 - toxic, len(each)))], ["stem", "toxic", "clean"])
 
-    drawn = reliable_checkpoint(drawn.select("text", F.col("label").cast("double").alias("label")))
+    drawn = reliable_checkpoint(drawn.select("text", F.col("label").cast("double").alias("label")).repartition(
+        LEXICON_ROWS // 1000))
     n = drawn.agg(F.sum("label"), F.count("*")).first()
     toxic, clean = n[0] or 0.0, n[1] - (n[0] or 0.0)
     if not toxic or not clean:

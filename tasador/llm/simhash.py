@@ -3,9 +3,9 @@
 A fingerprint bit is set where more than half of a text's shingle hashes have
 it set.  To find all pairs of fingerprints that differ in at most r bits, every
 bit position gets a non-zero vector of r + 1 bits, and every non-zero vector v
-a table that keys a fingerprint by the positions orthogonal to v (Pagh, 2016).
-Any r positions leave some v orthogonal to them all, so each such pair shares a
-key in some table: none is missed.
+a table that keys a fingerprint by the positions not orthogonal to v (Pagh,
+2016).  Some v is orthogonal to any r positions, so a pair that differs only
+there shares a key in the table of v: none is missed.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def covering_masks(radius: int, turn: int = 0) -> list[int]:
     """One bit mask per table; fingerprints that differ in at most ``radius`` bits agree under one of them."""
     vectors = (1 << radius + 1) - 1
     vector = [(i * (7 if turn else 1) + i // vectors * turn) % vectors + 1 for i in range(BITS)]
-    return [sum(1 << i for i, u in enumerate(vector) if (u & v).bit_count() % 2 == 0)
+    return [sum(1 << i for i, u in enumerate(vector) if (u & v).bit_count() % 2)
             for v in range(1, vectors + 1)]
 
 

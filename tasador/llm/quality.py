@@ -72,8 +72,10 @@ def measure(column: pa.Array) -> dict[str, np.ndarray]:
     windows = A.window_hashes(A.span_hashes(data, start, end), _WINDOW)
     inside = A.window_inside(first, _WINDOW, len(start))
     text = np.repeat(np.arange(len(column), dtype=np.uint64), np.diff(first))[:len(windows)]
-    _, back, times = np.unique(windows ^ A.mix(text + np.uint64(1)), return_inverse=True, return_counts=True)
-    repeated = (times[back] > 1) & inside if len(windows) else inside
+    own = np.flatnonzero(inside)  # a window that runs on into the next text repeats nothing
+    _, back, times = np.unique((windows ^ A.mix(text + np.uint64(1)))[own], return_inverse=True, return_counts=True)
+    repeated = np.zeros(len(windows), bool)
+    repeated[own] = times[back] > 1
     out["n_repeat_words"] = _counts(A.cover(repeated, _WINDOW, len(start)), first)
     return out
 

@@ -128,6 +128,12 @@ def test_quality_ledger_and_ablation(docs, empty):
     assert quality.ledger(empty).count() == 0
 
 
+def test_repeated_phrases_end_with_their_text():
+    texts = ["a b c d a b", "c d e f", "x y z x y z", None, "a b", "c a b c"]
+    assert quality.measure(pa.array(texts))["n_repeat_words"].tolist() == [0, 0, 6, 0, 0, 0]
+    assert quality.measure(pa.array([], pa.string()))["n_repeat_words"].tolist() == []
+
+
 def test_covering_masks_miss_no_pair():
     for turn in (0, 1):
         masks = simhash.covering_masks(3, turn)

@@ -18,6 +18,7 @@ from tasador.operators import explore as E
 from tasador.operators import features as FE
 from tasador.operators import profiling as P
 from tasador.operators import quantiles as Q
+from tasador.operators.drift import column_drift
 from tasador.plans.listings import (clean_dev, clean_test, dedup_dev, dev_features, features_of,
                                     fit_preprocess, model_path, preprocess_model, raw_dev, raw_test,
                                     test_features, with_luxury)
@@ -261,6 +262,13 @@ def test_to_features(spark: SparkSession, folder: str) -> DataFrame:
     return test_features(spark, folder)
 
 
+def train_test_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the cleaned test listings differ from the cleaned dev listings, column by column."""
+    dev, test = clean_dev(spark, folder), clean_test(spark, folder)
+    found = column_drift(dev, test, [c for c in dev.columns if c in test.columns])
+    return found.withColumnsRenamed({"left_null_pct": "dev_null_pct", "right_null_pct": "test_null_pct"})
+
+
 def rent_price_by_neighbourhood_median(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median rent and rent per square metre of each neighbourhood, with counts and position.
 

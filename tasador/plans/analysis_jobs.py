@@ -264,7 +264,7 @@ def test_to_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_test_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far the cleaned test listings differ from the cleaned dev listings, column by column."""
-    dev, test = clean_dev(spark, folder), clean_test(spark, folder)
+    dev, test = clean_dev(spark, folder), reliable_checkpoint(clean_test(spark, folder))
     found = column_drift(dev, test, [c for c in dev.columns if c in test.columns])
     return found.withColumnsRenamed({"left_null_pct": "dev_null_pct", "right_null_pct": "test_null_pct"})
 

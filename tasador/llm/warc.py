@@ -148,7 +148,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     cut = records.where(~F.col("whole")).select(F.col("file"), F.col("at").alias("record"), "successor", "length", "head_size")
     pieces = placed.select("file", "block", "n", "at").join(cut, "file").where(
         (F.col("at") >= F.col("record")) & (F.col("at") < F.col("successor")))
-    texts = _candidates(spark, path).join(pieces, ["file", "block", "n"])
+    wanted = work_path(spark, "cut-records", unique=True)
+    pieces.write.parquet(wanted)  # of a known size, mostly small: then Spark need not shuffle the texts
+    texts = _candidates(spark, path).join(spark.read.parquet(wanted), ["file", "block", "n"])
     joined = texts.groupBy("file", "record", "length", "head_size").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "value"))), lambda x: x["value"]), MARK).alias("value"))
     body = F.substring(F.col("value").cast("binary"), F.col("head_size") + 5, F.col("length").cast("int"))

@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 from tasador.llm import arrow_text as A
 from tasador.session import reliable_checkpoint
 
-#: Labelled texts that the lexicon is drawn from, and rows that train the classifier, at most.
-LEXICON_ROWS = 20_000
+#: Labelled ids whose texts the lexicon is drawn from, and rows that train the classifier, at most.
+LEXICON_IDS = 20_000
 TRAINING_ROWS = 40_000
 #: Beginnings of words, in bytes, that may enter the lexicon, and how many do.
 STEM_BYTES = (4, 5, 6)
@@ -57,9 +57,11 @@ def stems(column: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarra
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def learn_lexicon(texts: DataFrame) -> np.ndarray:
+def learn_lexicon(texts: DataFrame, known: DataFrame) -> np.ndarray:
     """The beginnings of words that tell toxic texts from clean ones best, strongest first, as hashes."""
-    drawn = texts.where("label is not null").orderBy(F.xxhash64("id")).limit(LEXICON_ROWS)
+    # The ids are drawn first: at most LEXICON_IDS of them go to the texts, and no text is shuffled.
+    ids = known.where("label is not null").join(texts.select("id"), "id", "left_semi").orderBy(
+        F.xxhash64("id"), "id").limit(LEXICON_IDS)
 
     def count(batches):
         for batch in batches:
@@ -70,8 +72,7 @@ def learn_lexicon(texts: DataFrame) -> np.ndarray:
                 [pa.array(each.view(np.int64)), pa.array(np.bincount(back, toxic, len(each))),
                  pa.array(np.bincount(back, 1 - toxic, len(each)))], ["stem", "toxic", "clean"])
 
-    drawn = reliable_checkpoint(drawn.select("text", F.col("label").cast("double").alias("label")).repartition(
-        LEXICON_ROWS // 1000))
+    drawn = reliable_checkpoint(texts.join(F.broadcast(ids), "id").select("text", "label"))
     n = drawn.agg(F.sum("label"), F.count("*")).first()
     toxic, clean = n[0] or 0.0, n[1] - (n[0] or 0.0)
     if not toxic or not clean:
@@ -176,7 +177,7 @@ def score(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_co
     """
     known = labels.groupBy(F.col(id_col).alias("id")).agg(F.max(F.col(label_col).cast("double")).alias("label"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    lexicon = learn_lexicon(texts.join(known, "id"))
+    lexicon = learn_lexicon(texts, known)
     if not len(lexicon):
         share = known.agg(F.avg("label")).first()[0] or 0.0
         return texts.select(F.col("id").alias(id_col), F.lit(float(share)).alias("score"))

@@ -170,7 +170,8 @@ def format_conversations(turns: DataFrame, *, conv_col: str = "conv_id", turn_co
         for batch in batches:
             for turn in zip(*(x.to_pylist() for x in batch.columns)):
                 if held and (turn[0] is None or turn[0] != held[0][0]):
-                    yield finish(held, borders.get((part, side), Border()), batch.schema)
+                    # Only the first and the last conversation of a partition can run on into another one.
+                    yield finish(held, Border() if side else borders.get((part, 0), Border()), batch.schema)
                     side, held = 1, []
                 held.append(turn)
         if held:

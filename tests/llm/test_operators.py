@@ -237,6 +237,19 @@ def test_role_repair_is_cheapest_and_whole(spark, monkeypatch):
     assert chat.format_conversations(turns.limit(0)).count() == 0
 
 
+def test_conversations_inside_a_partition_keep_their_own_roles(spark, monkeypatch):
+    # The conversations are made up for the test.
+    kinds = [["user", "assistant"], ["system", "user", "assistant", "user"], ["user"], ["assistant", "user", "user"]]
+    rows = [(i, j, role, f"t{i}.{j}") for i in range(300) for j, role in enumerate(kinds[i * i % 7 % 4])]
+    rows += [(i, j, ("user", "assistant")[j % 2], "long") for i in (60, 150, 240) for j in range(10, 160)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    one = sorted(map(tuple, chat.format_conversations(turns).collect()))
+    monkeypatch.setattr(chat, "TASK_BYTES", 6000)
+    many = chat.format_conversations(turns)
+    assert 2 < many.rdd.getNumPartitions() < 10
+    assert sorted(map(tuple, many.collect())) == one
+
+
 def test_pipeline_runs_on_a_folder(spark, data_root):
     packed = corpus_pipeline.run(spark, os.path.join(data_root, "odd"))
     assert 0 < packed.select("doc_id").distinct().count() < 1000

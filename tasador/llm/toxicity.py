@@ -4,8 +4,9 @@ Many voters look at a text: each says whether a word with a certain beginning
 occurs, or whether a pattern of shouting does.  No voter is reliable, and some
 say the same thing twice.  A generative label model estimates how often each
 votes on toxic and on clean texts, and how far voters agree beyond that, from
-the votes on all documents and the labels that some have.  Its posterior labels
-then train a linear classifier, which gives the scores.
+the votes on all documents and the labels that some have.  All documents then train
+a linear classifier, which gives the scores: those with a label by that label,
+the others by the label model's posterior.
 """
 
 from __future__ import annotations
@@ -21,9 +22,8 @@ from pyspark.sql import types as T
 from tasador.llm import arrow_text as A
 from tasador.session import reliable_checkpoint
 
-#: Labelled ids whose texts the lexicon is drawn from, and rows that train the classifier, at most.
+#: Labelled ids whose texts the lexicon is drawn from, at most.
 LEXICON_IDS = 20_000
-TRAINING_ROWS = 40_000
 #: Beginnings of words, in bytes, that may enter the lexicon, and how many do.
 STEM_BYTES = (4, 5, 6)
 LEXICON_STEMS = 240
@@ -86,7 +86,7 @@ def learn_lexicon(texts: DataFrame, known: DataFrame) -> np.ndarray:
 
 
 def votes(column: pa.Array, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and numbers of the lexicon stems and patterns that occur, sorted by row."""
+    """Rows and numbers of the lexicon stems and patterns that occur, sorted by both."""
     row, stem = stems(column, lexicon)
     order = np.argsort(lexicon)
     number = order[np.searchsorted(lexicon[order], stem)] if len(lexicon) else np.empty(0, np.int64)
@@ -100,7 +100,7 @@ def votes(column: pa.Array, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray
             rows.append(first + np.flatnonzero(hit))
             numbers.append(np.full(int(hit.sum()), LEXICON_VOTERS + i))
     rows, numbers = np.concatenate(rows), np.concatenate(numbers)
-    order = np.argsort(rows, kind="stable")
+    order = np.lexsort((numbers, rows))
     return rows[order], numbers[order]
 
 
@@ -126,15 +126,19 @@ class LabelModel:
         joint = sums[:, VOTERS + 1:].reshape(2, VOTERS, VOTERS) / number[:, None, None]
         spread = np.sqrt(rate * (1 - rate)) + 1e-6
         agree = (joint - rate[:, :, None] * rate[:, None, :]) / (spread[:, :, None] * spread[:, None, :])
-        agree = np.clip(np.abs(agree), 0, 1).mean(axis=0)
+        agree = np.clip(agree ** 2, 0, 1).mean(axis=0)  # the variance they share; chance adds up to little
         np.fill_diagonal(agree, 1)
-        self.weight = 1 / agree.sum(axis=1)  # voters that repeat each other share one voice
+        self.agree, self.weight = agree, 1 / agree.sum(axis=1)
         self.prior = np.log((number[1] + 1) / (number[0] + 1))
         self.yes, self.no = np.log(rate[1] / rate[0]), np.log((1 - rate[1]) / (1 - rate[0]))
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The probability that each text is toxic, given its votes."""
-        logit = self.prior + (votes * self.yes + (1 - votes) * self.no) @ self.weight
+        """The probability that each text is toxic, given its votes.
+
+        Voters that repeat each other share one voice where both vote; a lone vote counts in full.
+        """
+        voices = votes / np.maximum(votes @ self.agree, 1)
+        logit = self.prior + voices @ self.yes + (1 - votes) @ (self.no * self.weight)
         return 1 / (1 + np.exp(-np.clip(logit, -50, 50)))
 
 
@@ -192,19 +196,20 @@ def score(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_co
     voted = reliable_checkpoint(found.join(known, "id", "left"))
     model, width = fit_labels(voted), len(lexicon) + VOTERS
 
-    @F.arrow_udf(T.StructType([T.StructField("toxic", T.DoubleType()), T.StructField("features", T.ArrayType(T.DoubleType()))]))
-    def example(column: pa.Array, label: pa.Array) -> pa.Array:
-        given = label.to_numpy(zero_copy_only=False).astype(float)
-        toxic = np.where(np.isnan(given), model.posterior(dense(column, VOTERS)), given)
-        return pa.StructArray.from_arrays(
-            [pa.array(toxic), pa.array(list(dense(column, width)), pa.list_(pa.float64()))], ["toxic", "features"])
-
-    drawn = voted.where("label is not null").orderBy(F.xxhash64("id")).limit(TRAINING_ROWS)
-    posterior = reliable_checkpoint(drawn.select(example.asNondeterministic()("found", "label").alias("x")).select("x.*"))
-    both = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("toxic").alias("weight")),
-                             F.struct(F.lit(0.0).alias("label"), (1 - F.col("toxic")).alias("weight")))).alias("y")
+    @F.arrow_udf(T.DoubleType())
+    def posterior(column: pa.Array) -> pa.Array:
+        return pa.array(model.posterior(dense(column, VOTERS)))
+
+    # Texts with the same votes are one row for the classifier, so it learns from all of them.
+    alike = voted.groupBy("found").agg(
+        F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("known_toxic"), F.count("label").alias("known"))
+    toxic = F.col("known_toxic") + (F.col("n") - F.col("known")) * posterior.asNondeterministic()("found")
+    judged = reliable_checkpoint(alike.select("found", "n", toxic.alias("toxic")))
+    sides = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("toxic").alias("weight")),
+                              F.struct(F.lit(0.0).alias("label"), (F.col("n") - F.col("toxic")).alias("weight")))).alias("y")
+    features = array_to_vector(F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.array_contains("found", i).cast("double")))
     fitted = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, maxIter=50).fit(
-        posterior.select(both, array_to_vector("features").alias("features")).select("y.*", "features").where("weight > 0"))
+        judged.select(sides, features.alias("features")).select("y.*", "features").where("weight > 0"))
     slope, base = fitted.coefficients.toArray(), fitted.intercept
 
     @F.arrow_udf(T.DoubleType())

@@ -183,6 +183,16 @@ def test_toxicity_on_held_out_rows(spark, docs, empty):
     assert toxicity.score(empty, labels).count() == 0
 
 
+def test_toxicity_learns_from_texts_without_a_label(spark):
+    rows = [(i, f"grumblish murkle w{i}" if i < 40 else f"calm words w{i}") for i in range(200)]
+    more = [(1000 + i, f"murkle calm w{i}") for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i < 40)) for i in range(0, 200, 4)], "doc_id long, toxic int")
+    few, many = ({r["doc_id"]: r["score"] for r in toxicity.score(
+        spark.createDataFrame(x, "doc_id long, text string"), labels).collect()} for x in (rows, rows + more))
+    assert few[1] > 0.5 > few[101] and many[1] > 0.5 > many[101]
+    assert abs(few[1] - many[1]) > 1e-3  # the labelled texts are the same
+
+
 def test_secrets_are_masked_and_numbers_kept(spark, empty):
     # All credentials are made up for the test.
     key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()

@@ -8,6 +8,9 @@ what each rule removes alone, without reading a text again.
 
 from __future__ import annotations
 
+import unicodedata
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -48,15 +51,39 @@ def _counts(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return A.per_text(flags, bounds)
 
 
+@cache
+def _cases() -> np.ndarray:
+    """For each code point 2 if it is a capital, 1 if another letter, else 0."""
+    kinds = (unicodedata.category(chr(i)) for i in range(0x110000))
+    return np.fromiter((2 if k in ("Lu", "Lt") else k[0] == "L" for k in kinds), np.uint8, 0x110000)
+
+
+def letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes begin a letter, and which a capital, in any script."""
+    letter, capital = _LETTER[data], _CAPITAL[data]
+    at = np.flatnonzero(data >= 0xC0)
+    if len(at):
+        first = data[at].astype(np.int64)
+        more = 1 + (first >= 0xE0) + (first >= 0xF0)
+        point = first & (0x3F >> more)
+        for i in (1, 2, 3):
+            byte = data[np.minimum(at + i, len(data) - 1)] & 0x3F
+            point = np.where(i <= more, point << 6 | byte, point)
+        case = _cases()[np.minimum(point, 0x10FFFF)]
+        letter[at], capital[at] = case > 0, case == 2
+    return letter, capital
+
+
 def measure(column: pa.Array) -> dict[str, np.ndarray]:
     """The measurements of each text; a null text measures as an empty one."""
     data, bounds = A.text_bytes(column)
     solid = A.NOT_SPACE[data]
     start, end = A.spans(solid)
     first = np.searchsorted(start, bounds)
+    letter, capital = letters(data)
     out = {"n_words": np.diff(first), "word_chars": _counts(solid & _CHARACTER[data], bounds),
-           "n_symbols": _counts(_SYMBOL[data], bounds), "n_letters": _counts(_LETTER[data], bounds),
-           "n_capitals": _counts(_CAPITAL[data], bounds), "n_exclaims": _counts(data == 0x21, bounds)}
+           "n_symbols": _counts(_SYMBOL[data], bounds), "n_letters": _counts(letter, bounds),
+           "n_capitals": _counts(capital, bounds), "n_exclaims": _counts(data == 0x21, bounds)}
 
     line_end = np.flatnonzero(data == 0x0A)
     line_start = np.concatenate([np.zeros(min(1, len(line_end)), np.int64), line_end[:-1] + 1])

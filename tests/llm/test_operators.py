@@ -134,6 +134,14 @@ def test_repeated_phrases_end_with_their_text():
     assert quality.measure(pa.array([], pa.string()))["n_repeat_words"].tolist() == []
 
 
+def test_capitals_are_measured_in_every_script():
+    texts = ["слово и дело " * 30 + "NATO", "λόγος " * 30 + "NATO", "كلمة " * 30 + "NATO", "СЛОВО И ДЕЛО", "ÉTÉ été", "𐐀𐐨 字 — “x” 😀", "ABC d"]
+    found = quality.measure(pa.array(texts))
+    assert found["n_letters"].tolist() == [sum(c.isalpha() for c in t) for t in texts]
+    assert found["n_capitals"].tolist() == [sum(c.isupper() for c in t) for t in texts]
+    assert quality.RULES["capitals"](found).tolist() == [False, False, False, True, True, False, True]
+
+
 def test_covering_masks_miss_no_pair():
     for turn in (0, 1):
         masks = simhash.covering_masks(3, turn)

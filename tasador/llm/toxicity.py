@@ -24,7 +24,7 @@ from tasador.session import reliable_checkpoint
 
 #: Labelled ids whose texts the lexicon is drawn from, at most.
 LEXICON_IDS = 20_000
-#: Beginnings of words, in bytes, that may enter the lexicon, and how many do.
+#: Beginnings of words, in bytes, that may enter the lexicon beside shorter whole words, and how many do.
 STEM_BYTES = (4, 5, 6)
 LEXICON_STEMS = 240
 #: Lexicon voters, strongest first; the others only inform the classifier.
@@ -37,16 +37,16 @@ _LETTER = A.byte_class((0x61, 0x7A), (0x80, 0xFF))
 
 
 def stems(column: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and hashes of the word beginnings of each text, each once; only the ``wanted`` ones if given."""
+    """Rows and hashes of the word beginnings and short words of each text, each once; only the ``wanted`` ones if given."""
     found = []
     for first, stop in A.text_slices(column):
         data, bounds = A.text_bytes(column.slice(first, stop - first))
         data = A.TO_LOWER[data]
         start, end = A.spans(_LETTER[data])
         row = np.repeat(np.arange(first, stop, dtype=np.uint64), np.diff(np.searchsorted(start, bounds)))
-        for size in STEM_BYTES:
-            long = end - start >= size
-            stem, rows = A.span_hashes(data, start[long], start[long] + size), row[long]
+        for size in (0, *STEM_BYTES):  # 0 stands for whole words that are too short for a stem
+            fits = end - start >= size if size else end - start < min(STEM_BYTES)
+            stem, rows = A.span_hashes(data, start[fits], start[fits] + size if size else end[fits]), row[fits]
             if wanted is not None:
                 keep = np.isin(stem, wanted)
                 stem, rows = stem[keep], rows[keep]

@@ -201,6 +201,12 @@ def test_toxicity_learns_from_texts_without_a_label(spark):
     assert abs(few[1] - many[1]) > 1e-3  # the labelled texts are the same
 
 
+def test_short_words_are_stems_of_their_own():
+    row, stem = toxicity.stems(pa.array(["ugh it is", "UGH", "ughs"]))
+    assert np.isin(stem[row == 1], stem[row == 0]).all() and (row == 1).sum() == 1
+    assert (row == 0).sum() == 3 and not np.isin(stem[row == 2], stem[row < 2]).any()
+
+
 def test_secrets_are_masked_and_numbers_kept(spark, empty):
     # All credentials are made up for the test.
     key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()

@@ -1,7 +1,7 @@
 """Finds passwords, keys and tokens in texts; a random forest removes the false findings.
 
-Any long run of key characters with a digit, and any value that is assigned or
-quoted, is a finding at first.  The forest then judges it by its length, its
+Any long run of key characters with a digit, any run of eight that is assigned or
+quoted, and the whole value after a word such as "password" is a finding at first.  The forest then judges it by its length, its
 character transitions, how much of it the words of its own text cover, the path
 of the text and the words beside it.  It learns from labelled findings: a
 reviewed table if there is one, else those whose format settles the matter.
@@ -33,6 +33,15 @@ _KEY_BYTE = A.byte_class((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A)) | np.isin(np.
 _DIGIT = A.byte_class((0x30, 0x39))
 _OPENS = np.isin(np.arange(256), list(b"=\"'`"))
 
+_SECRET_WORD = r"(?:passw(?:or)?d|passphrase|pwd|secret|token|credential|(?:api|access|private|secret|auth)[_-]?key)"
+_NAMED = re.compile(_SECRET_WORD.encode() + rb"""["'`]?[ \t]*\Z""", re.I)
+_SIGN = re.compile(rb"[:=]+")
+#: A value after : or =, up to its closing quote, or else to a space, the next field or a tag.
+_VALUE = re.compile(rb"""[:=]+>?[ \t]*(?:"((?:\\.|[^"\\\n])+)"|'((?:\\.|[^'\\\n])+)'"""
+                    rb"""|`([^`\n]+)`|["'`]?((?:(?!,["']|&[\w.-]+=|</)[^\s])+))""")
+#: What closes the sentence or bracket around a value without quotes.
+_CLOSING = b".,;:)]}>\"'`"
+
 _CREDENTIAL = re.compile(rb"passw|pwd|secret|token|key|credential|auth|bearer", re.I)
 _IDENTIFIER = re.compile(rb"commit|sha\d*|md5|digest|checksum|uuid|isbn|phone|tel|order|invoice|version", re.I)
 _EXAMPLE = re.compile(rb"example|sample|dummy|placeholder|fake|changeme|xxxx", re.I)
@@ -48,6 +57,22 @@ FINDING = T.StructType([
     T.StructField("features", T.ArrayType(T.DoubleType()))])
 
 
+def assigned_values(data: bytes):
+    """Yields start and end of every value that a credential word names, whatever its length and characters."""
+    done = 0
+    for sign in _SIGN.finditer(data):  # signs are rare, so few places are searched for a word
+        at = sign.start()
+        found = at >= done and _NAMED.search(data[max(0, at - 40):at]) and _VALUE.match(data, at)
+        if not found:
+            continue
+        done = found.end()
+        start, end = found.span(found.lastindex)
+        if found.lastindex == 4:
+            end = start + len(found[4].rstrip(_CLOSING))
+        if end > start:
+            yield start, end
+
+
 def locate(column: pa.Array):
     """Yields row, start byte and end byte of every first finding."""
     for first, stop in A.text_slices(column):
@@ -58,8 +83,17 @@ def locate(column: pa.Array):
         np.cumsum(_DIGIT[data], out=digits[1:])
         opened = _OPENS[data[np.maximum(start - 1, 0)]] & (start > 0)
         found = opened | ((end - start >= 12) & (digits[end] > digits[start]))
-        row = np.searchsorted(bounds, start[found], "right") - 1
-        yield from zip(row + first, start[found] - bounds[row], end[found] - bounds[row])
+        start, end = start[found], end[found]
+        text = data.tobytes()
+        values = np.array(list(assigned_values(text)), np.int64).reshape(-1, 2)
+        if len(values):
+            # A run inside a value is part of it, unless the value is a phrase that may hold a key.
+            one = values[[not re.search(rb"\s", text[a:b]) for a, b in values]]
+            at = np.searchsorted(one[:, 0], start, "right") - 1
+            alone = (at < 0) | (end > one[at, 1]) if len(one) else np.ones(len(start), bool)
+            start, end = np.unique(np.concatenate([np.stack([start[alone], end[alone]], 1), values]), axis=0).T
+        row = np.searchsorted(bounds, start, "right") - 1
+        yield from zip(row + first, start - bounds[row], end - bounds[row])
 
 
 def features(text: bytes, start: int, end: int, words: set[bytes], path: str) -> list[float]:
@@ -73,10 +107,10 @@ def features(text: bytes, start: int, end: int, words: set[bytes], path: str) ->
     known = {w[i:i + 2] for w in words for i in range(len(w) - 1)} if pairs else set()
     before, after = text[max(0, start - 40):start], text[end:end + 40]
     return [float(x) for x in (
-        end - start, (np.diff(kind) != 0).mean(), digit.mean(), capital.mean(), len(set(value)) / len(value),
+        end - start, (np.diff(kind) != 0).sum() / max(1, len(kind) - 1), digit.mean(), capital.mean(), len(set(value)) / len(value),
         sum(len(r) for r in runs if r in words) / len(value), sum(p in known for p in pairs) / max(1, len(pairs)),
         bool(_CREDENTIAL.search(before)), bool(_IDENTIFIER.search(before)),
-        bool(_EXAMPLE.search(before + text[start:end] + after)), before.rstrip(b"\"' ")[-1:] in (b"=", b":"),
+        bool(_EXAMPLE.search(before + text[start:end] + after)), before.rstrip(b"\"'`> \t")[-1:] in (b"=", b":"),
         after[:1] == b"@" or before[-1:] in (b"@", b"."), bool(_TEST_PATH.search(path)))]
 
 
@@ -118,9 +152,9 @@ def label_by_format() -> Column:
     """1 for findings in a provider's format or assigned to a password, 0 for plain numbers and addresses, else null."""
     value, before = F.col("value"), F.col("before")
     issued = value.rlike(r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_\w{30,}$|^xox[abp]-|^sk-\w{20,}|^AIza[\w-]{35}$")
-    assigned = before.rlike(r"(?i)(passw(or)?d|pwd|secret|token|api[_-]?key)[\"']?\s*[:=]\s*[\"']?$")
+    assigned = before.rlike(rf"(?i){_SECRET_WORD}[\"'`]?\s*[:=]+>?\s*[\"'`]?$")
     harmless = value.rlike(r"^[\d/+-]+$|^[A-Za-z]+$") | F.col("after").startswith("@")
-    return F.when(issued | (assigned & value.rlike(r"\d")), 1.0).when(harmless, 0.0)
+    return F.when(issued | (assigned & value.rlike(r"^\S*\d\S*$|^[A-Z]{12,}$")), 1.0).when(harmless, 0.0)
 
 
 class Forest:
@@ -200,10 +234,15 @@ def redact(docs: DataFrame, forest: Forest, *, text_col: str = "text", path_col:
             return texts
         secret = forest.score(np.array([x[4] for x in found])) >= 0.5
         changed: dict[int, bytes] = {}
-        for (row, text, start, end, _), yes in reversed(list(zip(found, secret))):  # from the end: places hold
-            if yes:
-                text = changed.get(row, text)
-                changed[row] = text[:start] + MASK + text[end:]
+        spans: list[list] = []
+        for (row, text, start, end, _), yes in zip(found, secret):
+            if yes and spans and spans[-1][0] == row and start < spans[-1][3]:
+                spans[-1][3] = max(end, spans[-1][3])  # a key inside a secret phrase
+            elif yes:
+                spans.append([row, text, start, end])
+        for row, text, start, end in reversed(spans):  # from the end: places hold
+            text = changed.get(row, text)
+            changed[row] = text[:start] + MASK + text[end:]
         if not changed:
             return texts
         rows = np.array(sorted(changed))

@@ -221,6 +221,22 @@ def test_secrets_are_masked_and_numbers_kept(spark, empty):
     assert secrets.scan(empty, secrets.train(secrets.first_findings(empty).withColumn("label", secrets.label_by_format()))).count() == 0
 
 
+def test_assigned_secrets_of_any_form_are_found_whole(spark):
+    # All credentials are made up for the test.
+    given = {"password: hunter2abc": "hunter2abc", "pwd = abcd1234": "abcd1234", "api_key: ABCDEFGHIJKLMNOP": "ABCDEFGHIJKLMNOP",
+             "my password: P@ssw0rd!2024, yes": "P@ssw0rd!2024", "PASSWORD='a b\"1$'": 'a b"1$', '{"token":"x7","user":"joe"}': "x7",
+             "?token=ab12&user=joe": "ab12", "secret => `q#9`": "q#9", "é pwd=z9": "z9"}
+    rows = [(i, text) for i, text in enumerate(given)]
+    rows += [(100 + i, f"call {4_000_000_000_000 + i * 7919} or write") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = secrets.first_findings(docs)
+    assert {r["doc_id"]: r["value"] for r in found.where("doc_id < 100").collect()} == dict(enumerate(given.values()))
+    forest = secrets.train(found.withColumn("label", secrets.label_by_format()))
+    masked = {r["doc_id"]: r["text"] for r in secrets.redact(docs, forest).collect()}
+    assert [masked[i] for i in range(len(given))] == [t.replace(v, "<SECRET>") for t, v in given.items()]
+    assert masked[100] == rows[len(given)][1]
+
+
 def test_archive_round_trip_with_marks_in_payloads(spark, scratch, monkeypatch):
     inner = "WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     pages = [(i, None if i % 3 else "http://é.example/\r\n", (inner * (i % 4) + "é" * 60 * (i % 5)) or None) for i in range(40)]

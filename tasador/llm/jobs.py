@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tasador.llm import (
     chat,
     contamination,
+    middle,
+    mixture,
     packing,
     quality,
     repeats,
@@ -23,7 +25,7 @@ from tasador.llm import (
     warc,
     wavelet,
 )
-from tasador.session import read_table, work_path
+from tasador.session import read_table, reliable_checkpoint, work_path
 
 #: Longest training sequence, in token ids.
 SEQUENCE_TOKENS = 2048
@@ -111,3 +113,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Repairs the order of roles in all conversations and renders them as training text."""
     return chat.format_conversations(read_table(spark, folder, "conversations"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix with set weights per source takes, repeats counted."""
+    docs = read_table(spark, folder, "documents")
+    sizes = reliable_checkpoint(docs.select(F.col("doc_id").alias("id"), "source", mixture.count_words(F.col("text")).alias("size")))
+    return mixture.with_copies(sizes, mixture.plan_mix(sizes), id_col="id").select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """Reorders half of all documents for fill-in-the-middle training, with checksums of the output and of the text restored from it."""
+    found = middle.fill_in_middle(read_table(spark, folder, "documents"))
+    restored = middle.restore(F.col("output"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))

@@ -17,6 +17,7 @@ from tasador.llm import (
     middle,
     mixture,
     packing,
+    prefix_trie,
     quality,
     repeats,
     secrets,
@@ -129,3 +130,12 @@ def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
     restored = middle.restore(F.col("output"), F.col("form"))
     return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
                         F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The tree of beginnings that conversations share: one row per node, with a checksum of the conversations that end there."""
+    nodes, ends = prefix_trie.build(turns, conversations)
+    digest = F.coalesce("digest", F.sha2(F.lit(""), 256))
+    return nodes.join(prefix_trie.digest_ends(ends), "key", "left").select(
+        F.col("conv").alias("conv_id"), "depth", F.col("parent_conv").alias("parent_conv_id"), "n_convs", "n_children",
+        "n_leaves", F.col("saved").alias("saved_tokens"), digest.alias("ends_sha256"))

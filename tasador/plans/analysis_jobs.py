@@ -6,20 +6,18 @@ Each job takes (spark, folder) and returns a DataFrame; the folder holds the
 
 from __future__ import annotations
 
-import unicodedata
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasador import schema as S
+from tasador.functions.names import folded_name
 from tasador.operators import cleaning as C
 from tasador.operators import explore as E
 from tasador.operators import features as FE
 from tasador.operators import profiling as P
 from tasador.operators import quantiles as Q
 from tasador.operators.drift import column_drift
-from tasador.plans.listings import (clean_dev, clean_test, dedup_dev, dev_features, features_of,
+from tasador.plans.listings import (clean_dev, clean_once, clean_test, dedup_dev, dev_features, features_of,
                                     fit_preprocess, model_path, preprocess_model, raw_dev, raw_test,
                                     test_features, with_luxury)
 from tasador.session import reliable_checkpoint, work_path
@@ -95,28 +93,28 @@ def schema_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box statistics of the cleaned numeric columns."""
-    return E.column_box_stats(clean_dev(spark, folder), S.BOX_COLS)
+    return E.column_box_stats(clean_dev(spark, folder, S.BOX_COLS), S.BOX_COLS)
 
 
 def approx_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box statistics from sketched quartiles."""
-    return E.column_box_stats(clean_dev(spark, folder), S.BOX_COLS, approx=True)
+    return E.column_box_stats(clean_dev(spark, folder, S.BOX_COLS), S.BOX_COLS, approx=True)
 
 
 def flag_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Log-rent box statistics per cleaned flag and state."""
-    return E.flag_box_stats(clean_dev(spark, folder), S.CLEAN_FLAGS, S.TARGET)
+    return E.flag_box_stats(clean_dev(spark, folder, S.CLEAN_FLAGS + [S.TARGET]), S.CLEAN_FLAGS, S.TARGET)
 
 
 def first_pass_flag_price_boxes(spark: SparkSession, folder: str) -> DataFrame:
     """Log-rent box statistics for all twenty flags under the first cleaning configuration."""
-    first = clean_dev(spark, folder, C.FIRST_CONFIG)
+    first = clean_dev(spark, folder, S.FLAG_COLS + [S.TARGET], C.FIRST_CONFIG)
     return E.flag_box_stats(first, S.FLAG_COLS, S.TARGET)
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pairwise Pearson correlations of the cleaned numeric features and rent."""
-    return E.correlation_matrix(clean_dev(spark, folder), S.NUMERIC_FEATURES + [S.TARGET])
+    return E.correlation_matrix(clean_once(spark, folder), S.NUMERIC_FEATURES + [S.TARGET])
 
 
 def correlation_after_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,31 +124,31 @@ def correlation_after_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Histogram of rent clipped to its 5th and 95th percentiles."""
-    lv = Q.long_values(clean_dev(spark, folder), [S.TARGET])
+    lv = Q.long_values(clean_dev(spark, folder, [S.TARGET]), [S.TARGET])
     return Q.histogram(lv, ["column"], "v", clip_probs=(0.05, 0.95))
 
 
 def clipped_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Histograms of the ten numeric features clipped to their 1st and 99th percentiles."""
-    lv = Q.long_values(clean_dev(spark, folder), S.NUMERIC_FEATURES)
+    lv = Q.long_values(clean_dev(spark, folder, S.NUMERIC_FEATURES), S.NUMERIC_FEATURES)
     return Q.histogram(lv, ["column"], "v", clip_probs=(0.01, 0.99))
 
 
 def log_price_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Histogram of ln(1 + rent)."""
-    logged = FE.log_transform(clean_dev(spark, folder), [S.TARGET])
+    logged = FE.log_transform(clean_dev(spark, folder, [S.TARGET]), [S.TARGET])
     return Q.histogram(Q.long_values(logged, [S.TARGET]), ["column"], "v")
 
 
 def density_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Kernel density of the clipped rent at 200 points."""
-    lv = Q.long_values(clean_dev(spark, folder), [S.TARGET])
+    lv = Q.long_values(clean_dev(spark, folder, [S.TARGET]), [S.TARGET])
     return Q.density_curve(lv, ["column"], "v", clip_probs=(0.05, 0.95))
 
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Top 15 values of the place and unit columns, the rest as Other."""
-    return E.top_categories(clean_dev(spark, folder), S.PLACE_CATEGORIES, 15)
+    return E.top_categories(clean_dev(spark, folder, S.PLACE_CATEGORIES), S.PLACE_CATEGORIES, 15)
 
 
 def eda_top_categories(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +158,7 @@ def eda_top_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 def flag_median_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Median-rent impact of each amenity flag."""
-    return E.flag_median_impact(with_luxury(clean_dev(spark, folder)), S.IMPACT_FLAGS, S.TARGET)
+    return E.flag_median_impact(with_luxury(clean_once(spark, folder)), S.IMPACT_FLAGS, S.TARGET)
 
 
 def eda_flag_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,12 +168,12 @@ def eda_flag_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_median_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Median-rent impact of each category value."""
-    return E.category_median_impact(clean_dev(spark, folder), S.IMPACT_CATEGORIES, S.TARGET)
+    return E.category_median_impact(clean_dev(spark, folder, S.IMPACT_CATEGORIES + [S.TARGET]), S.IMPACT_CATEGORIES, S.TARGET)
 
 
 def approx_category_median_impact(spark: SparkSession, folder: str) -> DataFrame:
     """category_median_impact from sketched medians."""
-    return E.category_median_impact(clean_dev(spark, folder), S.IMPACT_CATEGORIES, S.TARGET,
+    return E.category_median_impact(clean_dev(spark, folder, S.IMPACT_CATEGORIES + [S.TARGET]), S.IMPACT_CATEGORIES, S.TARGET,
                                     approx=True)
 
 
@@ -186,7 +184,7 @@ def eda_category_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def geo_points(spark: SparkSession, folder: str) -> DataFrame:
     """Rent map points: centroid and clipped, logged rent."""
-    return E.geo_points(clean_dev(spark, folder), S.LON, S.LAT, S.TARGET, (0.05, 0.99))
+    return E.geo_points(clean_dev(spark, folder, [S.LON, S.LAT, S.TARGET]), S.LON, S.LAT, S.TARGET, (0.05, 0.99))
 
 
 def geo_cell_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,7 +202,7 @@ def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_transform(spark: SparkSession, folder: str) -> DataFrame:
     """ln(1 + x) of rent, areas and age on the cleaned listings."""
-    return FE.log_transform(clean_dev(spark, folder), S.LOG_COLS)
+    return FE.log_transform(clean_once(spark, folder), S.LOG_COLS)
 
 
 def _bounds_frame(spark, capping: dict) -> DataFrame:
@@ -214,31 +212,31 @@ def _bounds_frame(spark, capping: dict) -> DataFrame:
 
 def cap_outliers_fit(spark: SparkSession, folder: str) -> DataFrame:
     """1st and 99th percentile bounds of the count columns on cleaned dev listings."""
-    return _bounds_frame(spark, FE.fit_capping(clean_dev(spark, folder), S.COUNT_COLS, (0.01, 0.99)))
+    return _bounds_frame(spark, FE.fit_capping(clean_dev(spark, folder, S.COUNT_COLS), S.COUNT_COLS, (0.01, 0.99)))
 
 
 def approx_cap_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Capping bounds from sketched quantiles."""
-    return _bounds_frame(spark, FE.fit_capping(clean_dev(spark, folder), S.COUNT_COLS + S.AREA_COLS,
+    return _bounds_frame(spark, FE.fit_capping(clean_once(spark, folder), S.COUNT_COLS + S.AREA_COLS,
                                                (0.01, 0.99), approx=True))
 
 
 def cap_outliers_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Test listings' counts clipped to the dev bounds."""
-    capping = FE.fit_capping(clean_dev(spark, folder), S.COUNT_COLS, (0.01, 0.99))
+    capping = FE.fit_capping(clean_dev(spark, folder, S.COUNT_COLS), S.COUNT_COLS, (0.01, 0.99))
     return FE.apply_capping(clean_test(spark, folder), capping)
 
 
 def standardize_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean and sample deviation of six columns on cleaned dev listings."""
-    sc = FE.fit_scaling(clean_dev(spark, folder), S.SCALE_COLS)
+    sc = FE.fit_scaling(clean_once(spark, folder), S.SCALE_COLS)
     return spark.createDataFrame([(c, p["n"], p["mean"], p["std"]) for c, p in sc.items()],
                                  "column string, n bigint, mean double, std double")
 
 
 def standardize_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Test listings standardised with the dev moments."""
-    sc = FE.fit_scaling(clean_dev(spark, folder), S.SCALE_COLS)
+    sc = FE.fit_scaling(clean_once(spark, folder), S.SCALE_COLS)
     return FE.apply_scaling(clean_test(spark, folder), sc)
 
 
@@ -275,15 +273,8 @@ def rent_price_by_neighbourhood_median(spark: SparkSession, folder: str) -> Data
     Spellings that differ in case, padding or the encoding of accents are one
     neighbourhood; listings without one are a group of their own.
     """
-
-    @F.arrow_udf("string")
-    def folded(names: pa.Array) -> pa.Array:
-        coded = names.dictionary_encode()  # few names, many listings
-        known = [unicodedata.normalize("NFC", x).lower().strip() or None for x in coded.dictionary.to_pylist()]
-        return pa.array(known, pa.string()).take(coded.indices)
-
-    name = folded(F.col("ITE_ADD_NEIGHBORHOOD_NAME"))
-    rows = reliable_checkpoint(clean_dev(spark, folder).select(
+    name = folded_name("ITE_ADD_NEIGHBORHOOD_NAME")
+    rows = reliable_checkpoint(clean_once(spark, folder).select(
         name.alias("neighbourhood"), F.col(S.TARGET).alias("rent"),
         F.try_divide(F.col(S.TARGET), F.col("STotalM2")).alias("rent_m2"), "LONGITUDE", "LATITUDE"))
     placed = F.col("LONGITUDE").isNotNull() & F.col("LATITUDE").isNotNull()

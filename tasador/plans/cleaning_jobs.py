@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tasador import schema as S
 from tasador.operators import cleaning as C
 from tasador.operators import profiling as P
-from tasador.plans.listings import clean_dev, clean_test, dedup_dev, raw_dev, with_luxury
+from tasador.plans.listings import clean_once, clean_test, dedup_dev, raw_dev, with_luxury
 from tasador.session import work_path
 from tasador.sources.csv_io import read_csv_folder, write_csv_folder
 
@@ -86,7 +86,7 @@ def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def luxury_amenities(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned dev listings with the LuxuryAmenities flag."""
-    return with_luxury(clean_dev(spark, folder))
+    return with_luxury(clean_once(spark, folder))
 
 
 def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +107,7 @@ def clean_test_listings(spark: SparkSession, folder: str) -> DataFrame:
 def clean_csv_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the cleaned listings as a headed CSV folder and read it back."""
     out = out or work_path(spark, "clean_csv", unique=True)
-    write_csv_folder(clean_dev(spark, folder), out)
+    write_csv_folder(clean_once(spark, folder), out)
     return read_csv_folder(spark, out, S.CLEAN_SCHEMA)
 
 

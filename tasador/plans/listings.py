@@ -33,13 +33,20 @@ def dedup_dev(spark: SparkSession, folder: str) -> DataFrame:
     return C.drop_duplicates(raw_dev(spark, folder))
 
 
-def clean_dev(spark: SparkSession, folder: str, cfg: C.CleaningConfig = C.FINAL_CONFIG) -> DataFrame:
-    """The cleaned dev listings: distinct raw rows, then the row-by-row cleaning.
+def clean_once(spark: SparkSession, folder: str, cfg: C.CleaningConfig = C.FINAL_CONFIG) -> DataFrame:
+    """The cleaned dev listings, not stored: distinct raw rows, then the row-by-row cleaning."""
+    return C.clean(dedup_dev(spark, folder), cfg)
 
-    Checkpointed for the job that asks, since most jobs pass over the rows more
-    than once; every call starts from the table as it is then.
+
+def clean_dev(spark: SparkSession, folder: str, columns: list[str] | None = None,
+              cfg: C.CleaningConfig = C.FINAL_CONFIG) -> DataFrame:
+    """The cleaned dev listings for jobs that pass over them more than once.
+
+    Only ``columns`` are stored for the job that asks, all without any; every
+    call starts from the table as it is then.
     """
-    return reliable_checkpoint(C.clean(dedup_dev(spark, folder), cfg))
+    clean = clean_once(spark, folder, cfg)
+    return reliable_checkpoint(clean.select(columns) if columns else clean)
 
 
 def clean_test(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,8 +64,18 @@ def data_version(table: DataFrame) -> str:
     return hashlib.sha1(repr(tuple(state)).encode()).hexdigest()[:16]
 
 
+def _fitted_path(spark: SparkSession, folder: str, kind: str) -> str:
+    """Where parameters learned on the dev listings lie; the name changes with the data and with the configuration."""
+    settings = hashlib.sha1(repr((C.FINAL_CONFIG, FE.FEATURE_CONFIG)).encode()).hexdigest()[:8]
+    return work_path(spark, kind, f"{data_version(raw_dev(spark, folder))}-{settings}")
+
+
 def model_path(spark: SparkSession, folder: str) -> str:
-    return work_path(spark, "preprocess", data_version(raw_dev(spark, folder)))
+    return _fitted_path(spark, folder, "preprocess")
+
+
+def encodings_path(spark: SparkSession, folder: str) -> str:
+    return _fitted_path(spark, folder, "encodings")
 
 
 def fit_preprocess(spark: SparkSession, folder: str, clean: DataFrame | None = None) -> FE.PreprocessModel:

@@ -63,10 +63,11 @@ class ValueCounts:
     value: str
 
 
-def value_counts(long_df: DataFrame, keys, value: str) -> ValueCounts:
+def value_counts(long_df: DataFrame, keys, value: str, count: str | None = None) -> ValueCounts:
     """Count distinct (keys, value) pairs, range-partition them and checkpoint.
 
-    NULL values are left out (quantiles are over non-null values).
+    NULL values are left out (quantiles are over non-null values).  Each row
+    stands for ``count`` equal values if that column is named.
     """
     keys = list(keys)
     df = long_df
@@ -74,7 +75,7 @@ def value_counts(long_df: DataFrame, keys, value: str) -> ValueCounts:
         df = df.withColumn(_SERIES, F.lit(0))
         keys = [_SERIES]
     df = df.withColumn(value, nan_to_null(F.col(value).cast("double"))).where(F.col(value).isNotNull())
-    vc = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    vc = df.groupBy(*keys, value).agg((F.sum(count) if count else F.count(F.lit(1))).alias("_c"))
     ranged = vc.repartitionByRange(*keys, value).withColumn("_pid", F.spark_partition_id())
     return ValueCounts(reliable_checkpoint(ranged), keys, value)
 
@@ -132,9 +133,9 @@ def interpolate(lo: Column, hi: Column, f: Column) -> Column:
     return F.when(f == 0, lo).otherwise(lo + f * (hi - lo))
 
 
-def exact_quantiles(long_df: DataFrame, keys, value: str, probs) -> DataFrame:
+def exact_quantiles(long_df: DataFrame, keys, value: str, probs, count: str | None = None) -> DataFrame:
     """keys..., n, q0..q(k-1): exact interpolated quantiles of ``value`` per series."""
-    vc = value_counts(long_df, keys, value)
+    vc = value_counts(long_df, keys, value, count)
     st = order_stats(vc, probs)
     out = st.select(*vc.keys, "n", *[f"q{j}" for j in range(len(probs))])
     return out.drop(_SERIES) if _SERIES in vc.keys else out
@@ -182,7 +183,7 @@ def _whiskers(counts: DataFrame, quart: DataFrame, keys, value: str) -> DataFram
 
 
 def box_stats(long_df: DataFrame, keys, value: str, approx: bool = False,
-              accuracy: int = 10000) -> DataFrame:
+              accuracy: int = 10000, count: str | None = None) -> DataFrame:
     """Box-plot statistics per series: n, quartiles, whiskers and outlier count.
 
     Whiskers sit at the most extreme values within 1.5 IQR of the box, or at
@@ -197,7 +198,7 @@ def box_stats(long_df: DataFrame, keys, value: str, approx: bool = False,
         counts = src.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
         ks = keys
     else:
-        vc = value_counts(long_df, keys, value)
+        vc = value_counts(long_df, keys, value, count)
         q = order_stats(vc, probs).select(*vc.keys, "n", "q0", "q1", "q2")
         counts = vc.counts
         ks = vc.keys

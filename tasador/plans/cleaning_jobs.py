@@ -7,9 +7,7 @@ the full job that de-duplicates, cleans, reports and writes.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tasador import schema as S
@@ -18,6 +16,7 @@ from tasador.operators import profiling as P
 from tasador.plans.listings import clean_once, clean_test, dedup_dev, raw_dev, with_luxury
 from tasador.session import work_path
 from tasador.sources.csv_io import read_csv_folder, write_csv_folder
+from tasador.sources.published import latest, publish
 
 FINAL = C.FINAL_CONFIG
 
@@ -104,49 +103,45 @@ def clean_test_listings(spark: SparkSession, folder: str) -> DataFrame:
     return clean_test(spark, folder)
 
 
-def clean_csv_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write the cleaned listings as a headed CSV folder and read it back."""
-    out = out or work_path(spark, "clean_csv", unique=True)
-    write_csv_folder(clean_once(spark, folder), out)
-    return read_csv_folder(spark, out, S.CLEAN_SCHEMA)
-
-
-@dataclass
-class CleaningReport:
-    """What one run of the cleaning job did."""
-
-    path: str
-    n_rows: int
-    n_distinct: int
-    audit: list  # (rule, column, n_nulled)
+def clean_csv_export(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Publish the cleaned listings under ``name`` as a headed CSV folder, and read back the latest."""
+    def write(path: str) -> list:
+        write_csv_folder(clean_once(spark, folder), path)
+        return []
 
-    @property
-    def n_duplicates(self) -> int:
-        return self.n_rows - self.n_distinct
+    version = publish(spark, name or work_path(spark, "clean_csv"), write)
+    return read_csv_folder(spark, version["path"], S.CLEAN_SCHEMA)
 
 
-def run_raw_to_clean(spark: SparkSession, folder: str, out: str,
-                     cfg: C.CleaningConfig = FINAL) -> CleaningReport:
-    """De-duplicate, clean and write the dev listings as Parquet into the new folder ``out``.
+def publish_clean(spark: SparkSession, folder: str, name: str, cfg: C.CleaningConfig = FINAL) -> Row:
+    """De-duplicate and clean the dev listings and publish them under ``name``, replacing what was there.
 
-    The distinct rows come from the shared distinct table (one 45-column
-    shuffle per input version); the repair counts are observed while the
-    cleaned table is written, so reporting costs no extra scan.
+    The report says how many raw rows there were, how many of them repeated
+    another one, and how many values each repair nulled.  The counts are observed
+    while the table is written, so they cost no scan of their own.
     """
-    n_rows = P.row_count(raw_dev(spark, folder))
-    parsed = C.parse_phase(dedup_dev(spark, folder), cfg)
-    exprs = C.audit_expressions(parsed, cfg)
-    audit_obs = Observation("repairs")
-    parsed = parsed.observe(audit_obs, F.count(F.lit(1)).alias("n_distinct"),
-                            *[e.alias(f"a{i}") for i, (_, _, e) in enumerate(exprs)])
-    C.repair(parsed, cfg).write.mode("errorifexists").parquet(out)
-    got = audit_obs.get
-    audit = [(rule, col, int(got[f"a{i}"])) for i, (rule, col, _) in enumerate(exprs)]
-    return CleaningReport(out, n_rows, int(got["n_distinct"]), audit)
-
-
-def raw_to_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned 31-column dev listing table, written to a new folder of this run and read back."""
-    out = work_path(spark, "clean_runs", unique=True)
-    run_raw_to_clean(spark, folder, out)
-    return spark.read.parquet(out)
+    def write(path: str) -> list[tuple[str, str | None, int]]:
+        n_rows = P.row_count(raw_dev(spark, folder))
+        parsed = C.parse_phase(dedup_dev(spark, folder), cfg)
+        repairs = C.audit_expressions(parsed, cfg)
+        seen = Observation("repairs")
+        parsed = parsed.observe(seen, F.count(F.lit(1)).alias("n_distinct"),
+                                *[e.alias(f"a{i}") for i, (_, _, e) in enumerate(repairs)])
+        C.repair(parsed, cfg).write.mode("errorifexists").parquet(path)
+        got = seen.get
+        return [("rows", None, n_rows), ("repeated_rows", None, n_rows - int(got["n_distinct"])),
+                *((rule, column, int(got[f"a{i}"])) for i, (rule, column, _) in enumerate(repairs))]
+
+    return publish(spark, name, write)
+
+
+def raw_to_clean(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Publish the cleaned 31-column dev listings under ``name``, with their report, and read them back."""
+    version = publish_clean(spark, folder, name or work_path(spark, "clean_listings"))
+    return spark.read.schema(S.CLEAN_SCHEMA).parquet(version["path"])
+
+
+def cleaning_report(spark: SparkSession, name: str) -> DataFrame:
+    """What the latest cleaning run under ``name`` reported: ``measure, column, value``."""
+    found = latest(spark, name)
+    return spark.createDataFrame(found["report"] if found else [], "measure string, column string, value long")

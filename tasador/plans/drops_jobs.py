@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tasador.plans.listings import DROPS, preprocess_model
-from tasador.session import read_table, work_path
+from tasador.session import read_table, table_path, work_path
 from tasador.sources import drops as D
 from tasador.streaming.drops_stream import DropsStream, drops_source, run_to_end
 
@@ -49,8 +49,7 @@ def run_stream(spark: SparkSession, folder: str, with_features: bool = False,
     root = root or work_path(spark, "drops_stream", unique=True)
     model = preprocess_model(spark, folder) if with_features else None
     stream = DropsStream(spark, root, model=model)
-    run_to_end(stream, drops_source(spark, folder, pattern=f"{DROPS}.parquet",
-                                    max_files_per_trigger=1))
+    run_to_end(stream, drops_source(spark, table_path(folder, DROPS)))
     return stream
 
 

@@ -131,6 +131,41 @@ def test_stream_survives_restart_and_matches_batch(spark, data_root, scratch, fo
     assert compare([tuple(r) for r in monthly], [tuple(r) for r in direct]) is None
 
 
+def test_table_of_part_files_streams_like_one_file(spark, data_root, scratch):
+    from tasador.plans import drops_jobs
+    path = os.path.join(data_root, "sf0.001")
+    for table in ("rentals_dev", "rental_drops"):
+        spark.read.parquet(os.path.join(path, f"{table}.parquet")).repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    for job in (drops_jobs.drops_to_clean_stream, drops_jobs.stream_cleaning_audit, drops_jobs.stream_monthly_median_rent,
+                drops_jobs.stream_drop_features):
+        one, parts = ([tuple(r) for r in job(spark, x).collect()] for x in (path, scratch))
+        assert one and compare(one, parts) is None, job.__name__
+
+
+def test_late_record_changes_its_own_month(spark, scratch):
+    # Made-up deliveries; the second one brings a late record for March.
+    files = [[_record(1, year="2021", precio_pesos_constantes="10"), _record(2, year="2021", precio_pesos_constantes="20"),
+              _record(3, year="2021", MesListing="2021-05-01", precio_pesos_constantes="7")],
+             [_record(4, year="2021", precio_pesos_constantes="90"), _record(1, year="2021", precio_pesos_constantes="10")]]
+    stream, src = DropsStream(spark, os.path.join(scratch, "out")), os.path.join(scratch, "incoming")
+    for i, records in enumerate(files):
+        _write_drops(src, [{"drop_id": i, "file_name": f"f{i}.csv", "received_at": dt.datetime(2021, 6, 1 + i),
+                            "content": "\n".join([HEADER, *records])}], i)
+        run_to_end(stream, drops_source(spark, src))
+        found = {r["mes_listing"]: (r["n"], r["median_price"]) for r in stream.monthly_table().collect()}
+        assert found == {3: (2 + i, 15.0 + 5 * i), 5: (1, 7.0)}
+    last = stream.read("rents").agg(F.max("batch_id")).first()[0]
+    assert [r["mes_listing"] for r in stream.monthly_table(since=last).collect()] == [3]
+
+
+def test_record_hash_tells_where_a_value_is_missing(spark):
+    from tasador.streaming.drops_stream import record_hash
+    empty = {n: None for n in S.RAW_NAMES}
+    rows = [empty | x for x in ({"STotalM2": 5.0}, {"SConstrM2": 5.0}, {"Banos": 0.0}, {"Banos": -0.0}, {})]
+    hashes = [r[0] for r in spark.createDataFrame(rows, S.RAW_SCHEMA).select(record_hash(1)).collect()]
+    assert len(set(hashes)) == 4 and hashes[2] == hashes[3]
+
+
 def _python_value(raw, typ):
     import re
     if raw in D.NULL_TOKENS:

@@ -43,7 +43,7 @@ def test_stream_limit_is_an_error_and_resumes(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     root = f"{scratch}/stream"
     with pytest.raises(TimeoutError):
-        run_to_end(DropsStream(spark, root), drops_source(spark, folder, pattern="rental_drops.parquet"), timeout_s=0.01)
+        run_to_end(DropsStream(spark, root), drops_source(spark, os.path.join(folder, "rental_drops.parquet")), timeout_s=0.01)
     n = drops_jobs.run_stream(spark, folder, root=root).clean_table().count()
     assert n > 0
     assert drops_jobs.run_stream(spark, folder, root=root).clean_table().count() == n
@@ -91,3 +91,25 @@ def test_raw_csv_tokens(spark, scratch):
     schema = spark.createDataFrame([], "a string, b double").schema
     rows = [tuple(r) for r in read_listings_csv(spark, path, schema).collect()]
     assert rows == [(None, float(i)) for i in range(len(MISSING_TOKENS))] + [(" NA ", None), ('x,"y', 1.5)]
+
+
+def test_second_run_is_what_readers_get(spark, data_root, scratch):
+    """The cleaned table is replaced under its name, and its report comes with it."""
+    name, folder = f"{scratch}/clean", f"file:{scratch}"
+    dev = spark.read.parquet(os.path.join(data_root, "sf0.001", "rentals_dev.parquet"))
+    dev.limit(50).unionByName(dev.limit(50)).write.parquet(f"{scratch}/rentals_dev.parquet")
+    first = cleaning_jobs.raw_to_clean(spark, folder, name)
+    few = first.count()
+    dev.write.mode("append").parquet(f"{scratch}/rentals_dev.parquet")
+    want = cleaning_jobs.clean_once(spark, folder).select(S.CLEAN_SCHEMA.names)
+    got = cleaning_jobs.raw_to_clean(spark, folder, name)
+    assert few <= 50 and first.count() == few
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+    report = {(r["measure"], r["column"]): r["value"] for r in cleaning_jobs.cleaning_report(spark, name).collect()}
+    assert report.pop(("rows", None)) == dev.count() + 100
+    assert report.pop(("repeated_rows", None)) == dev.count() + 100 - got.count()
+    assert report == {(r["rule"], r["column"]): r["n_nulled"] for r in cleaning_jobs.cleaning_audit(spark, folder).collect()}
+    for _ in range(2):
+        exported = cleaning_jobs.clean_csv_export(spark, folder, f"{scratch}/csv")
+        assert exported.exceptAll(want).count() == want.exceptAll(exported).count() == 0
+    assert cleaning_jobs.cleaning_report(spark, f"{scratch}/none").count() == 0

@@ -8,14 +8,16 @@ table is scanned once however many columns are asked for.
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tasador.functions.columns import clip, log1p_safe, nan_to_null
 from tasador.operators import quantiles as Q
+from tasador.operators.overlap import shared_box_stats
+from tasador.session import reliable_checkpoint
 
 
 def _q(c: str):
@@ -24,41 +26,69 @@ def _q(c: str):
 
 # ---------------------------------------------------------------- correlations
 
+_SUMS = ["n", "x", "y", "xx", "yy", "xy"]
+_ENDS = ["x_low", "x_high", "y_low", "y_high"]
+
+
+def _co_moments(cols: list[str]):
+    """Adds up a partition: per pair of columns, sums and extremes over the rows where both are known."""
+    size = len(cols)
+    left, right = np.triu_indices(size)
+
+    def add(batches):
+        sums, ends = np.zeros((6, size, size)), np.full((4, size, size), np.inf)
+        for batch in batches:
+            rows = np.column_stack([x.to_numpy(zero_copy_only=False).astype(float) for x in batch.columns])
+            known = ~np.isnan(rows)
+            zeroed, mask = np.where(known, rows, 0.0), known.astype(float)
+            once, twice = zeroed.T @ mask, (zeroed ** 2).T @ mask
+            sums += np.stack([mask.T @ mask, once, once.T, twice, twice.T, zeroed.T @ zeroed])
+            if len(rows):
+                for j in range(size):
+                    both = known & known[:, [j]]
+                    low = np.where(both, rows, np.inf).min(axis=0)
+                    high = np.where(both, -rows, np.inf).min(axis=0)
+                    ends[:, :, j] = np.minimum(ends[:, :, j], np.stack([low, high, ends[2, :, j], ends[3, :, j]]))
+        ends[2:] = ends[:2].transpose(0, 2, 1)
+        found = [*sums[:, left, right], *ends[:, left, right]]
+        yield pa.RecordBatch.from_arrays([pa.array(left), pa.array(right), *map(pa.array, found)], ["i", "j", *_SUMS, *_ENDS])
+
+    return add
+
+
 def correlation_matrix(df: DataFrame, cols) -> DataFrame:
     """Pearson r for every ordered pair over pairwise-complete rows: (col_a, col_b, r, n).
 
-    Each row is stacked into one (pair, x, y) row per unordered pair where both
-    values are known, then a single grouped aggregation (map-side combined)
-    gives n, the co-moments and min/max per pair.  r is NULL below two rows or
-    when either column is constant on them, and a defined diagonal is exactly 1.
+    Every task adds its rows up to one block of sums per pair of columns, by
+    matrix products over masked values, and the blocks are added.  Values are
+    taken from their column's mean, which keeps the sums of squares exact; so
+    ``df`` is read twice.  r is NULL below two rows or when either column is
+    constant on them, and a defined diagonal is exactly 1.
     """
     cols = [c for c in cols if c in df.columns]
-    x = {c: nan_to_null(_q(c).cast("double")) for c in cols}
-    pairs = list(combinations_with_replacement(range(len(cols)), 2))
-    items = [F.when(x[cols[i]].isNotNull() & x[cols[j]].isNotNull(),
-                    F.struct(F.lit(cols[i]).alias("a"), F.lit(cols[j]).alias("b"),
-                             x[cols[i]].alias("x"), x[cols[j]].alias("y")))
-             for i, j in pairs]
-    long = df.select(F.explode(F.array(*items)).alias("p")).where(F.col("p").isNotNull()) \
-        .select("p.*")
-    agg = long.groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("n"), F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
-        F.min("x").alias("xmin"), F.max("x").alias("xmax"),
-        F.min("y").alias("ymin"), F.max("y").alias("ymax"))
-    names = df.sparkSession.createDataFrame([(cols[i], cols[j]) for i, j in pairs], "a string, b string")
-    agg = names.join(agg, ["a", "b"], "left")
-    n = F.coalesce(F.col("n"), F.lit(0))
-    varying = (F.col("xmin") < F.col("xmax")) & (F.col("ymin") < F.col("ymax"))
-    raw_r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
-    r = F.when((n >= 2) & varying,
-               F.when(F.col("a") == F.col("b"), F.lit(1.0))
-               .otherwise(F.least(F.greatest(raw_r, F.lit(-1.0)), F.lit(1.0))))
-    base = agg.select("a", "b", r.alias("r"), n.cast("bigint").alias("n"))
-    mirror = base.where(F.col("a") != F.col("b")).select(
-        F.col("b").alias("a"), F.col("a").alias("b"), "r", "n")
-    out = base.unionByName(mirror)
-    return out.select(F.col("a").alias("col_a"), F.col("b").alias("col_b"), "r", "n")
+    if not cols:
+        return df.sparkSession.createDataFrame([], "col_a string, col_b string, r double, n long")
+    values = df.select(*(nan_to_null(_q(c).cast("double")).alias(f"c{i}") for i, c in enumerate(cols)))
+    means = values.agg(*(F.avg(c).alias(c) for c in values.columns)).first()
+    blocks = values.select(*((F.col(c) - F.lit(means[c] or 0.0)).alias(c) for c in values.columns)).mapInArrow(
+        _co_moments(cols), ", ".join(["i long", "j long", *(f"{x} double" for x in _SUMS + _ENDS)]))
+    found = blocks.groupBy("i", "j").agg(*(F.sum(x).alias(x) for x in _SUMS), *(F.min(x).alias(x) for x in _ENDS))
+    n = F.col("n")
+
+    def spread(product: str, a: str, b: str):
+        return F.col(product) - F.try_divide(F.col(a) * F.col(b), n)
+
+    # The high ends are kept as negatives, so that both ends are minima.
+    varying = (F.col("x_low") < -F.col("x_high")) & (F.col("y_low") < -F.col("y_high"))
+    r = F.try_divide(spread("xy", "x", "y"), F.sqrt(spread("xx", "x", "x") * spread("yy", "y", "y")))
+    r = F.when((n >= 2) & varying, F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))))
+    name = F.array(*map(F.lit, cols))
+    base = found.select(name[F.col("i").cast("int")].alias("a"), name[F.col("j").cast("int")].alias("b"), r.alias("r"), n.cast("bigint").alias("n"))
+    # Each pair of different columns is listed both ways.
+    ways = F.when(F.col("a") == F.col("b"), F.array(F.struct("a", "b"))).otherwise(F.array(
+        F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    return base.select(F.explode(ways).alias("pair"), "r", "n").select(
+        F.col("pair.a").alias("col_a"), F.col("pair.b").alias("col_b"), "r", "n")
 
 
 # ---------------------------------------------------------------- top categories
@@ -201,23 +231,23 @@ def category_median_impact(df: DataFrame, cols, target: str, approx: bool = Fals
 
 # ---------------------------------------------------------------- box statistics
 
-def flag_state_values(df: DataFrame, flags, target: str, log: bool = True) -> DataFrame:
-    """(flag, state, v) with state 'true', 'false' or 'unknown' and v = ln(1 + target)."""
-    flags = [c for c in flags if c in df.columns]
-    v = log1p_safe(_q(target)) if log else nan_to_null(_q(target).cast("double"))
-
-    def state(c):
-        b = _q(c).cast("boolean")
-        return F.when(b, F.lit("true")).when(~b, F.lit("false")).otherwise(F.lit("unknown"))
-
-    return df.select(v.alias("v"), F.explode(F.array(*[
-        F.struct(F.lit(c).alias("flag"), state(c).alias("state")) for c in flags])).alias("s")) \
-        .select("s.flag", "s.state", "v").where(F.col("v").isNotNull())
-
-
 def flag_box_stats(df: DataFrame, flags, target: str) -> DataFrame:
-    """Box statistics of ln(1 + target) per flag and state (true, false, unknown)."""
-    return Q.box_stats(flag_state_values(df, flags, target), ["flag", "state"], "v")
+    """Box statistics of ln(1 + target) per flag and state (true, false, unknown).
+
+    Values are counted once per combination of states; each combination is then
+    linked to the state that it has of every flag, so no row is copied per flag.
+    """
+    flags = [c for c in flags if c in df.columns]
+    states = ("unknown", "true", "false")
+    code = sum((F.when(_q(c).cast("boolean"), 1).when(~_q(c).cast("boolean"), 2).otherwise(0).cast("long") * 3 ** i
+                for i, c in enumerate(flags)), F.lit(0).cast("long"))
+    counted = reliable_checkpoint(df.select(code.alias("member"), log1p_safe(_q(target)).alias("v")).where("v is not null")
+                                  .groupBy("member", "v").agg(F.count("*").alias("c")))
+    state = F.array(*map(F.lit, states))
+    own = F.array(*(F.struct(F.lit(c).alias("flag"), state[(F.floor(F.col("member") / 3 ** i) % 3).cast("int")].alias("state"))
+                    for i, c in enumerate(flags)))
+    links = counted.select("member").distinct().select(F.explode(own).alias("group"), "member")
+    return shared_box_stats(counted, reliable_checkpoint(links)).select("group.*", *Q.BOX_FIELDS)
 
 
 def column_box_stats(df: DataFrame, cols, approx: bool = False) -> DataFrame:

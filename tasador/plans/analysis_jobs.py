@@ -103,18 +103,18 @@ def approx_box_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def flag_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Log-rent box statistics per cleaned flag and state."""
-    return E.flag_box_stats(clean_dev(spark, folder, S.CLEAN_FLAGS + [S.TARGET]), S.CLEAN_FLAGS, S.TARGET)
+    return E.flag_box_stats(clean_once(spark, folder), S.CLEAN_FLAGS, S.TARGET)
 
 
 def first_pass_flag_price_boxes(spark: SparkSession, folder: str) -> DataFrame:
     """Log-rent box statistics for all twenty flags under the first cleaning configuration."""
-    first = clean_dev(spark, folder, S.FLAG_COLS + [S.TARGET], C.FIRST_CONFIG)
+    first = clean_once(spark, folder, C.FIRST_CONFIG)
     return E.flag_box_stats(first, S.FLAG_COLS, S.TARGET)
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pairwise Pearson correlations of the cleaned numeric features and rent."""
-    return E.correlation_matrix(clean_once(spark, folder), S.NUMERIC_FEATURES + [S.TARGET])
+    return E.correlation_matrix(clean_dev(spark, folder, S.NUMERIC_FEATURES + [S.TARGET]), S.NUMERIC_FEATURES + [S.TARGET])
 
 
 def correlation_after_features(spark: SparkSession, folder: str) -> DataFrame:

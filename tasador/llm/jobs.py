@@ -106,9 +106,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = work_path(spark, "archive", unique=True)
     warc.write_archive(pages, path)
     kind = pages.schema["page_id"].dataType
+    page = lambda x: F.nullif(F.regexp_replace(x, "^urn:page:", ""), F.lit("")).cast(kind)
     return warc.read_archive(spark, path).select(
-        F.col("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-        F.col("refers_to").cast(kind).alias("refers_to"), "url")
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"), "url")
 
 
 def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:

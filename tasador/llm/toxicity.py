@@ -1,12 +1,13 @@
 """Scores texts for toxicity with weak supervision.
 
-Many voters look at a text: each says whether a word with a certain beginning
-occurs, or whether a pattern of shouting does.  No voter is reliable, and some
-say the same thing twice.  A generative label model estimates how often each
-votes on toxic and on clean texts, and how far voters agree beyond that, from
-the votes on all documents and the labels that some have.  All documents then train
-a linear classifier, which gives the scores: those with a label by that label,
-the others by the label model's posterior.
+Many voters look at a text: each says whether a certain word occurs, or a word
+that goes on after a certain beginning, or a pattern of shouting.  No voter is
+reliable, and some say the same thing twice.  A generative label model estimates
+how often each votes on toxic and on clean texts, and how far voters agree beyond
+that, from the votes on all documents and the labels that some have.  Its
+posterior is calibrated on the labelled texts; a label that a text has is the
+strongest evidence in it.  All documents then train a linear classifier on these
+posteriors, and that gives the scores.
 """
 
 from __future__ import annotations
@@ -24,36 +25,44 @@ from tasador.session import reliable_checkpoint
 
 #: Labelled ids whose texts the lexicon is drawn from, at most.
 LEXICON_IDS = 20_000
-#: Beginnings of words, in bytes, that may enter the lexicon beside shorter whole words, and how many do.
-STEM_BYTES = (4, 5, 6)
+#: Lengths in bytes of the beginnings that may enter the lexicon beside whole words of any length, and how many do.
+STEM_BYTES = (4, 5, 6, 7, 8)
 LEXICON_STEMS = 240
 #: Lexicon voters, strongest first; the others only inform the classifier.
-LEXICON_VOTERS = 48
+LEXICON_VOTERS = 120
 PATTERNS = ("exclamations", "capitals")
 VOTERS = LEXICON_VOTERS + len(PATTERNS)
+#: How sure the posterior is of a label that is given.
+LABEL_TRUST = 0.99
+#: What a text without a label weighs for the classifier, against 1 for one with a label.
+UNLABELLED_WEIGHT = 0.1
 ROUNDS = 4
 
 _LETTER = A.byte_class((0x61, 0x7A), (0x80, 0xFF))
 
 
-def stems(column: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and hashes of the word beginnings and short words of each text, each once; only the ``wanted`` ones if given."""
+def stems(column: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, hashes and counts of the words and word beginnings of each text; only the ``wanted`` ones if given.
+
+    A beginning counts only where the word goes on, so it differs from the whole word.
+    """
     found = []
     for first, stop in A.text_slices(column):
         data, bounds = A.text_bytes(column.slice(first, stop - first))
         data = A.TO_LOWER[data]
         start, end = A.spans(_LETTER[data])
         row = np.repeat(np.arange(first, stop, dtype=np.uint64), np.diff(np.searchsorted(start, bounds)))
-        for size in (0, *STEM_BYTES):  # 0 stands for whole words that are too short for a stem
-            fits = end - start >= size if size else end - start < min(STEM_BYTES)
-            stem, rows = A.span_hashes(data, start[fits], start[fits] + size if size else end[fits]), row[fits]
+        for size in (0, *STEM_BYTES):  # 0 stands for whole words
+            fits = end - start > size
+            stem = A.span_hashes(data, start[fits], start[fits] + size if size else end[fits]) + np.uint64(size)
+            rows = row[fits]
             if wanted is not None:
                 keep = np.isin(stem, wanted)
                 stem, rows = stem[keep], rows[keep]
-            once = np.unique(stem ^ A.mix(rows + np.uint64(1)), return_index=True)[1]
-            found.append((rows[once], stem[once]))
+            _, once, times = np.unique(stem ^ A.mix(rows + np.uint64(1)), return_index=True, return_counts=True)
+            found.append((rows[once], stem[once], times))
     if not found:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64)
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -65,7 +74,7 @@ def learn_lexicon(texts: DataFrame, known: DataFrame) -> np.ndarray:
 
     def count(batches):
         for batch in batches:
-            row, stem = stems(batch.column("text"))
+            row, stem, _ = stems(batch.column("text"))
             toxic = batch.column("label").to_numpy()[row.astype(np.int64)]
             each, back = np.unique(stem, return_inverse=True)
             yield pa.RecordBatch.from_arrays(
@@ -85,13 +94,16 @@ def learn_lexicon(texts: DataFrame, known: DataFrame) -> np.ndarray:
     return np.array([x[0] for x in best.select("stem").collect()], np.int64).view(np.uint64)
 
 
-def votes(column: pa.Array, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and numbers of the lexicon stems and patterns that occur, sorted by both."""
-    row, stem = stems(column, lexicon)
+VOTES = T.StructType([T.StructField("number", T.ArrayType(T.IntegerType())), T.StructField("times", T.ArrayType(T.IntegerType()))])
+
+
+def votes(column: pa.Array, lexicon: np.ndarray) -> pa.Array:
+    """Per text, the numbers of the lexicon stems and patterns that occur, and how often each does."""
+    row, stem, times = stems(column, lexicon)
     order = np.argsort(lexicon)
     number = order[np.searchsorted(lexicon[order], stem)] if len(lexicon) else np.empty(0, np.int64)
     number = np.where(number < LEXICON_VOTERS, number, number + len(PATTERNS))
-    rows, numbers = [row.astype(np.int64)], [number]
+    rows, numbers, counts = [row.astype(np.int64)], [number], [times]
     for first, stop in A.text_slices(column):
         data, bounds = A.text_bytes(column.slice(first, stop - first))
         small, capital = (data >= 0x61) & (data <= 0x7A), (data >= 0x41) & (data <= 0x5A)
@@ -99,17 +111,22 @@ def votes(column: pa.Array, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray
         for i, hit in enumerate((20 * marks > np.diff(bounds), capital > small)):
             rows.append(first + np.flatnonzero(hit))
             numbers.append(np.full(int(hit.sum()), LEXICON_VOTERS + i))
-    rows, numbers = np.concatenate(rows), np.concatenate(numbers)
+            counts.append(np.ones(int(hit.sum()), np.int64))
+    rows, numbers, counts = (np.concatenate(x) for x in (rows, numbers, counts))
     order = np.lexsort((numbers, rows))
-    return rows[order], numbers[order]
+    bounds = pa.array(np.searchsorted(rows[order], np.arange(len(column) + 1)), pa.int32())
+    return pa.StructArray.from_arrays(
+        [pa.ListArray.from_arrays(bounds, pa.array(x[order], pa.int32())) for x in (numbers, counts)], ["number", "times"])
 
 
-def dense(found: pa.Array, width: int) -> np.ndarray:
-    """Lists of voter numbers as rows of zeros and ones; numbers from ``width`` on are left out."""
+def dense(found: pa.StructArray, width: int, counted: bool = False) -> np.ndarray:
+    """Votes as rows of zeros and ones, or of ln(1 + count); numbers from ``width`` on are left out."""
     out = np.zeros((len(found), width))
-    number = found.flatten().to_numpy()
-    row = np.repeat(np.arange(len(found)), np.diff(found.offsets.to_numpy()))
-    out[row[number < width], number[number < width]] = 1
+    lists = found.field("number")
+    number, times = lists.flatten().to_numpy(), found.field("times").flatten().to_numpy()
+    row = np.repeat(np.arange(len(found)), np.diff(lists.offsets.to_numpy()))
+    inside = number < width
+    out[row[inside], number[inside]] = np.log1p(times[inside]) if counted else 1
     return out
 
 
@@ -131,15 +148,28 @@ class LabelModel:
         self.agree, self.weight = agree, 1 / agree.sum(axis=1)
         self.prior = np.log((number[1] + 1) / (number[0] + 1))
         self.yes, self.no = np.log(rate[1] / rate[0]), np.log((1 - rate[1]) / (1 - rate[0]))
+        self.slope, self.shift = 1.0, 0.0
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The probability that each text is toxic, given its votes.
+    def odds(self, votes: np.ndarray) -> np.ndarray:
+        """The logarithm of the odds that each text is toxic, before calibration.
 
         Voters that repeat each other share one voice where both vote; a lone vote counts in full.
         """
         voices = votes / np.maximum(votes @ self.agree, 1)
-        logit = self.prior + voices @ self.yes + (1 - votes) @ (self.no * self.weight)
-        return 1 / (1 + np.exp(-np.clip(logit, -50, 50)))
+        return np.clip(self.prior + voices @ self.yes + (1 - votes) @ (self.no * self.weight), -50, 50)
+
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
+        """The probability that each text is toxic, given its votes."""
+        return 1 / (1 + np.exp(-np.clip(self.slope * self.odds(votes) + self.shift, -50, 50)))
+
+    def calibrate(self, odds: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> None:
+        """Fits slope and shift so that the posterior matches how many of the ``texts`` with such odds are toxic."""
+        x, b = np.column_stack([odds, np.ones(len(odds))]), np.array([self.slope, self.shift])
+        for _ in range(50):
+            p = 1 / (1 + np.exp(-np.clip(x @ b, -50, 50)))
+            bend = (x.T * (texts * p * (1 - p))) @ x + np.eye(2)
+            b = b + np.linalg.solve(bend, x.T @ (toxic - texts * p) - (b - (1, 0)))
+        self.slope, self.shift = b
 
 
 def fit_labels(voted: DataFrame) -> LabelModel:
@@ -167,6 +197,15 @@ def fit_labels(voted: DataFrame) -> LabelModel:
                 F.sum("value").alias("value")).collect():  # one row per pair of voters at most
             flat[x["at"]] = x["value"]
         model = LabelModel(flat.reshape(2, -1))
+
+        @F.arrow_udf(T.DoubleType())
+        def odds(column: pa.Array) -> pa.Array:
+            return pa.array(np.round(model.odds(dense(column, VOTERS)), 1))
+
+        # At most a thousand rows, since the odds are rounded and bounded.  The labels keep every round on course.
+        seen = voted.where("label is not null").select(odds.asNondeterministic()("found").alias("odds"), "label").groupBy("odds").agg(
+            F.count("*").cast("double"), F.sum("label"))
+        model.calibrate(*np.array(seen.collect(), float).reshape(-1, 3).T)
     return model
 
 
@@ -186,11 +225,9 @@ def score(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_co
         share = known.agg(F.avg("label")).first()[0] or 0.0
         return texts.select(F.col("id").alias(id_col), F.lit(float(share)).alias("score"))
 
-    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    @F.arrow_udf(VOTES)
     def vote(column: pa.Array) -> pa.Array:
-        row, number = votes(column, lexicon)
-        offsets = np.searchsorted(row, np.arange(len(column) + 1))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(number, pa.int32()))
+        return votes(column, lexicon)
 
     found = reliable_checkpoint(texts.select("id", vote.asNondeterministic()("text").alias("found")))
     voted = reliable_checkpoint(found.join(known, "id", "left"))
@@ -203,17 +240,25 @@ def score(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_co
     # Texts with the same votes are one row for the classifier, so it learns from all of them.
     alike = voted.groupBy("found").agg(
         F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("known_toxic"), F.count("label").alias("known"))
-    toxic = F.col("known_toxic") + (F.col("n") - F.col("known")) * posterior.asNondeterministic()("found")
-    judged = reliable_checkpoint(alike.select("found", "n", toxic.alias("toxic")))
+    given = F.col("known_toxic") * LABEL_TRUST + (F.col("known") - F.col("known_toxic")) * (1 - LABEL_TRUST)
+    guessed = (F.col("n") - F.col("known")) * UNLABELLED_WEIGHT
+    toxic = given + guessed * posterior.asNondeterministic()("found")
+    judged = reliable_checkpoint(alike.select("found", (F.col("known") + guessed).alias("n"), toxic.alias("toxic")))
     sides = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("toxic").alias("weight")),
                               F.struct(F.lit(0.0).alias("label"), (F.col("n") - F.col("toxic")).alias("weight")))).alias("y")
-    features = array_to_vector(F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.array_contains("found", i).cast("double")))
-    fitted = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, maxIter=50).fit(
+
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def measured(column: pa.Array) -> pa.Array:
+        rows = dense(column, width, counted=True)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * width, pa.int32()), pa.array(rows.ravel()))
+
+    features = array_to_vector(measured.asNondeterministic()("found"))
+    fitted = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=50).fit(
         judged.select(sides, features.alias("features")).select("y.*", "features").where("weight > 0"))
     slope, base = fitted.coefficients.toArray(), fitted.intercept
 
     @F.arrow_udf(T.DoubleType())
     def judge(column: pa.Array) -> pa.Array:
-        return pa.array(1 / (1 + np.exp(-(dense(column, width) @ slope + base))))
+        return pa.array(1 / (1 + np.exp(-(dense(column, width, counted=True) @ slope + base))))
 
     return found.select(F.col("id").alias(id_col), judge("found").alias("score"))

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tasador.session import reliable_checkpoint, work_path
 
-MARK = "WARC/1.0\r\n"
+#: Every record opens with this and a version.
+MARK = "WARC/"
+VERSION = "1.0"
 #: Payloads shorter than this, in bytes, are always stored.
 SHARED_BYTES = 100
 _GAP = "\r\n\r\n"
@@ -46,7 +48,7 @@ def write_archive(pages: DataFrame, path: str, *, id_col: str = "page_id", url_c
     block = F.when(F.coalesce(again, F.lit(False)), http).otherwise(F.concat(http, "html"))
     name = F.coalesce("id", F.lit(""))
     head = F.concat(
-        F.lit(MARK + "WARC-Type: "), F.when(again, "revisit").otherwise("response"),
+        F.lit(f"{MARK}{VERSION}\r\nWARC-Type: "), F.when(again, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: <urn:page:"), name, F.lit(">\r\nWARC-Target-URI: "),
         F.when(F.col("url") == "", F.concat(F.lit("urn:page:"), name)).otherwise(F.col("url")),
         F.lit("\r\nWARC-Payload-Digest: sha256:"), F.col("digest"),
@@ -110,12 +112,25 @@ def reachable(marks: DataFrame) -> DataFrame:
                        ["file", "block", "run"]).where("at >= entry").drop("entry", "run", "broken")
 
 
+def _check_ends(marks: DataFrame, records: DataFrame) -> None:
+    """Raises ValueError unless the last record of each file ends with the file, give or take its closing line breaks."""
+    sizes = marks.groupBy("file").agg((F.sum(F.col("size") + len(MARK)) - len(MARK)).alias("end"))
+    last = records.groupBy("file").agg(F.max("successor").alias("reached"))
+    short = sizes.join(last, "file", "left").where(
+        (F.col("end") > 0) & ~F.coalesce((F.col("reached") - F.col("end")).between(0, len(_GAP)), F.lit(False))).first()
+    if short:
+        raise ValueError(f"{short['file']}: the records end at byte {short['reached'] or 0} of {short['end']}")
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the archives in ``path``.
+    """One row per record of the archives in ``path``, whatever their version.
 
     ``record_id``, ``record_type``, ``refers_to``, ``url``, ``payload_bytes`` and
     ``payload_digest`` (SHA-256 in hex).  Size and digest of a response are those
     of the payload that is read; a revisit has none, so they come from its headers.
+    Ids come as they stand, without their brackets, and repeated ones each have
+    their row.  A payload of any length is read whole.  If the chain of records
+    breaks before a file ends, ValueError names the file.
     """
     parsed = _candidates(spark, path).withColumn("head", F.substring_index("value", _GAP, 1))
     start, length = F.octet_length("head") + 5, _field("Content-Length").try_cast("long")
@@ -124,8 +139,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     marks = reliable_checkpoint(parsed.select(
         "file", "block", "n", F.octet_length("value").alias("size"), F.octet_length("head").alias("head_size"),
         length.alias("length"), whole.alias("whole"), _field("WARC-Type").alias("record_type"),
-        F.regexp_extract(_field("WARC-Record-ID"), "<urn:page:(.*)>", 1).alias("record_id"),
-        F.regexp_extract(_field("WARC-Refers-To"), "<urn:page:(.*)>", 1).alias("refers_to"),
+        F.regexp_extract(_field("WARC-Record-ID"), "<?([^>]*)", 1).alias("record_id"),
+        F.regexp_extract(_field("WARC-Refers-To"), "<?([^>]*)", 1).alias("refers_to"),
         _field("WARC-Target-URI").alias("url"), _field("WARC-Payload-Digest").alias("stated_digest"),
         F.when(whole, F.octet_length(_payload(body))).alias("read_bytes"),
         F.when(whole, F.sha2(_payload(body), 256)).alias("read_digest"),
@@ -143,6 +158,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     placed = placed.where("at >= 0").withColumn(  # what stands before the first mark is no record
         "successor", F.col("at") + len(MARK) + F.col("head_size") + len(_GAP) + F.col("length") + len(_GAP))
     records = reliable_checkpoint(reachable(placed))
+    _check_ends(marks, records)
 
     # Payloads that hold marks lie in several pieces, which are put together again.
     cut = records.where(~F.col("whole")).select(F.col("file"), F.col("at").alias("record"), "successor", "length", "head_size")

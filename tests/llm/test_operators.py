@@ -242,18 +242,39 @@ def test_archive_round_trip_with_marks_in_payloads(spark, scratch, monkeypatch):
     pages = [(i, None if i % 3 else "http://é.example/\r\n", (inner * (i % 4) + "é" * 60 * (i % 5)) or None) for i in range(40)]
     warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2), f"{scratch}/w")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
-    got = {int(r["record_id"]): r for r in warc.read_archive(spark, f"{scratch}/w").collect()}
+    got = {int(r["record_id"].removeprefix("urn:page:")): r for r in warc.read_archive(spark, f"{scratch}/w").collect()}
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
     first = {}
     for i, _, html in pages:
         data = (html or "").encode()
         owner = first.setdefault(data, i) if len(data) >= 100 else i
-        want = ("response", None) if owner == i else ("revisit", str(owner))
+        want = ("response", None) if owner == i else ("revisit", f"urn:page:{owner}")
         assert (got[i]["payload_bytes"], got[i]["payload_digest"]) == (len(data), hashlib.sha256(data).hexdigest())
         assert (got[i]["record_type"], got[i]["refers_to"]) == want
     assert len(got) == len(pages)
 
 
+def test_archives_of_other_writers(spark, scratch):
+    """Mixed versions and ids are read; a chain that breaks is an error."""
+    def record(version, key, payload):
+        block = f"HTTP/1.1 200 OK\r\nContent-Length: {len(payload)}\r\n\r\n{payload}"
+        return f"WARC/{version}\r\nWARC-Type: response\r\nWARC-Record-ID: <{key}>\r\nContent-Length: {len(block)}\r\n\r\n{block}\r\n\r\n"
+
+    records = [("1.0", "urn:uuid:a", "one WARC/1.1\r\n"), ("1.1", "urn:uuid:b", "two"), ("1.0", "urn:page:7", ""), ("1.1", "urn:uuid:b", "two")]
+    os.makedirs(f"{scratch}/good")
+    os.makedirs(f"{scratch}/bad")
+    text = "".join(record(*x) for x in records)
+    for name, content in (("good", text), ("bad", text.replace("Content-Length: 3", "Content-Length: 2", 1).replace("WARC/1.1", "WARC-1.1", 2))):
+        with open(f"{scratch}/{name}/a.warc", "w", newline="") as f:
+            f.write(content)
+    got = sorted((r["record_id"], r["payload_bytes"], r["payload_digest"]) for r in warc.read_archive(spark, f"{scratch}/good").collect())
+    assert got == sorted((key, len(x), hashlib.sha256(x.encode()).hexdigest()) for _, key, x in records)
+    with pytest.raises(ValueError, match="a.warc"):
+        warc.read_archive(spark, f"{scratch}/bad")
+    warc.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/none")
+    assert warc.read_archive(spark, f"{scratch}/none").count() == 0
+
+
 def test_role_repair_is_cheapest_and_whole(spark, monkeypatch):
     # The conversations are made up for the test.
     given = [None, "system", "user", "assistant", "tool"]

@@ -2,12 +2,15 @@
 
 Every task builds suffix arrays over its shard of documents and binary-searches
 the suffixes of all benchmark items in them, which gives every place where a
-run of item words stands verbatim.  Places one word apart belong to one match
-and are joined to the longest one.  A word that no item has ends every match,
-so it also ends a suffix, and runs too short for a match are not indexed.
-
-The benchmark is read in blocks of a bounded number of words; each block goes
-to all tasks, so a benchmark of any size is searched whole.
+run of item words stands verbatim.  Only places where a match begins are listed,
+those where the word before differs, and each match is then followed to its end;
+so a text that repeats itself costs no more than its matches.  A word that no
+item has ends every match, so it also ends a suffix, and runs too short for a
+match are not indexed.
+
+The benchmark is read in blocks of a bounded number of words; each block goes to
+all tasks.  After every few blocks the result is stored, so a benchmark of any
+size is searched whole while few blocks are held at once.
 """
 
 from __future__ import annotations
@@ -19,9 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tasador.llm import arrow_text as A
+from tasador.session import reliable_checkpoint
 
 #: Words of benchmark text sent to the tasks at once.
 BLOCK_WORDS = 2_000_000
+#: Blocks that a task searches before the result is stored.
+BLOCKS_AT_ONCE = 3
 
 MATCH = T.StructType([T.StructField("item_id", T.StringType()), T.StructField("item_word", T.LongType()),
                       T.StructField("word", T.LongType()), T.StructField("n_words", T.LongType())])
@@ -50,6 +56,7 @@ class Queries:
         self.at = np.arange(len(self.item)) - np.repeat(np.cumsum(number) - number, number)
         self.place = first[self.item] + self.at
         self.need = need[self.item]
+        self.left = size[self.item] - self.at  # words from here to the end of the item
         self.shortest = int(self.need.min()) if len(self.need) else 0
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.vocabulary & np.uint64((1 << 20) - 1)] = True
@@ -93,6 +100,50 @@ def search(text: np.ndarray, order: np.ndarray, wanted: np.ndarray) -> tuple[np.
     return ends[0], ends[1]
 
 
+def beginnings(text: np.ndarray, places: np.ndarray, queries: Queries, asked: np.ndarray, low: np.ndarray,
+               high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The asked suffixes and text places of all matches that the word before does not extend.
+
+    ``places`` from ``low`` to ``high`` are those where each suffix stands.  They
+    are sorted by the word before, so those to leave out are neighbours.
+    """
+    some = high > low
+    asked, low, high = asked[some], low[some], high[some]
+    ranges, group = np.unique(low, return_inverse=True)  # equal windows share their range
+    size = np.zeros(len(ranges), np.int64)
+    size[group] = high - low
+    first = np.cumsum(size) - size
+    held = places[np.repeat(ranges - first, size) + np.arange(size.sum())]
+    before = np.where(held > 0, text[held - 1], 0).astype(np.int64)
+    kinds = len(queries.vocabulary) + 2
+    key = np.repeat(np.arange(len(ranges)), size) * kinds + before
+    order = np.argsort(key, kind="stable")
+    held, key = held[order], key[order]
+    word = np.where(queries.at[asked] > 0, queries.words[queries.place[asked] - 1], kinds - 1)  # no text has the last kind
+    cut = [np.searchsorted(key, group * kinds + word, side) for side in ("left", "right")]
+    starts = np.concatenate([first[group], cut[1]])
+    times = np.concatenate([cut[0] - first[group], first[group] + size[group] - cut[1]])
+    return np.repeat(np.concatenate([asked, asked]), times), held[
+        np.repeat(starts - np.cumsum(times) + times, times) + np.arange(times.sum())]
+
+
+def follow(text: np.ndarray, queries: Queries, which: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """How many words each match has, from suffix ``which`` at text place ``at`` on."""
+    length, open_ = queries.need[which].copy(), np.arange(len(which))
+    while len(open_):
+        width = max(16, min(1 << 16, (1 << 20) // len(open_)))
+        going = []
+        for part in np.array_split(open_, 1 + len(open_) * width // (1 << 22)):
+            done = length[part][:, None] + np.arange(width)
+            ours = queries.words[np.minimum(queries.place[which[part]][:, None] + done, len(queries.words) - 1)]
+            same = (ours == text[np.minimum(at[part][:, None] + done, len(text) - 1)]) & (done < queries.left[which[part]][:, None])
+            whole = same.all(axis=1)
+            length[part] += np.where(whole, width, same.argmin(axis=1))
+            going.append(part[whole])
+        open_ = np.concatenate(going)
+    return length
+
+
 def find(column: pa.Array, queries: Queries) -> tuple[np.ndarray, list[np.ndarray]]:
     """Words of each text, and all longest matches as columns text, item, item word, word, length."""
     counts, texts, rows, places = [], [], [], []
@@ -122,18 +173,11 @@ def find(column: pa.Array, queries: Queries) -> tuple[np.ndarray, list[np.ndarra
     for need in np.unique(queries.need):
         asked = np.flatnonzero(queries.need == need)
         low, high = search(text, order, queries.words[queries.place[asked][:, None] + np.arange(need)])
-        times = high - low
-        which = np.repeat(asked, times)
-        at = order[np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())]
-        hits.append((rows[at], queries.item[which], queries.at[which], places[at], np.full(len(at), need)))
+        which, at = beginnings(text, order, queries, asked, low, high)
+        hits.append((rows[at], queries.item[which], queries.at[which], places[at], follow(text, queries, which, at)))
     row, item, item_word, word, length = (np.concatenate(x) for x in zip(*hits))
     sort = np.lexsort((word, word - item_word, item, row))
-    row, item, item_word, word, length = (x[sort] for x in (row, item, item_word, word, length))
-    new = np.ones(len(row), bool)
-    new[1:] = ((np.diff(row) != 0) | (np.diff(item) != 0) | (np.diff(word - item_word) != 0) | (np.diff(word) != 1))
-    opens = np.flatnonzero(new)
-    length = length[opens] + np.diff(np.append(opens, len(row))) - 1
-    return n_words, [row[opens], item[opens], item_word[opens], word[opens], length]
+    return n_words, [x[sort] for x in (row, item, item_word, word, length)]
 
 
 def _matcher(queries: Queries):
@@ -170,16 +214,19 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, *, window: int = 10, tex
     long as it can be, of at least ``window`` words or a whole shorter item.
     Words are runs of digits, letters and characters beyond ASCII; capitals A-Z
     count as small.  Null and blank texts and items have no words and match
-    nothing.  All rows and columns stay; a column named ``column`` is replaced.
+    nothing.  Texts of any length are searched whole, and rows with equal ids each
+    for itself.  All rows and columns stay; a column named ``column`` is replaced.
     """
-    found = [_matcher(q)(F.col(text_col).cast("string")) for q in
-             benchmark_blocks(benchmark, item_id_col, item_text_col, window)]
-    names = [f"{column}_{i}" for i in range(1, len(found))]
-    out = docs.withColumns(dict(zip([column, *names], found)))
-    if names:
-        out = out.withColumn(column, F.struct(
-            F.col(column)["n_words"].alias("n_words"),
-            F.concat(*(F.col(x)["matches"] for x in (column, *names))).alias("matches"))).drop(*names)
+    out, text, kept = docs, F.col(text_col).cast("string"), [F.col(f"`{x}`") for x in docs.columns if x != column]
+    for number, queries in enumerate(benchmark_blocks(benchmark, item_id_col, item_text_col, window)):
+        if number and number % BLOCKS_AT_ONCE == 0:
+            out = reliable_checkpoint(out)  # lets go of the blocks before
+        more = _matcher(queries)(text)
+        if number:
+            out = out.withColumn("_more", more).select(*kept, F.struct(
+                F.col(column)["n_words"].alias("n_words"), F.concat(F.col(column)["matches"], F.col("_more.matches")).alias("matches")).alias(column))
+        else:
+            out = out.withColumn(column, more)
     return out
 
 

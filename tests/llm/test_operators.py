@@ -159,7 +159,21 @@ def test_near_duplicates_by_split_keys(spark, docs, empty, monkeypatch):
     assert simhash.keep_first(docs).columns == docs.columns
 
 
-def test_repeats_against_all_windows(docs, empty):
+def test_suffix_tree_against_sorted_suffixes():
+    rng = np.random.default_rng(5)
+    for texts in ([rng.integers(0, 3, n).astype(np.uint32) for n in (1, 40, 7, 40)], [np.zeros(60, np.uint32)] * 3, [np.array([7], np.uint32)]):
+        begins, order, common = repeats.suffix_tree(texts)
+        closed = [x + 10 for t, text in enumerate(texts) for x in (*text.tolist(), t - 10)]
+        tails = sorted(range(len(closed)), key=lambda i: [x if x >= 10 else x - len(texts) for x in closed[i:]])
+        assert order.tolist() == tails and [closed[b] - 10 for b in begins] == [int(x[0]) for x in texts]
+        want = [0] + [len(os.path.commonprefix([closed[a:], closed[b:]])) for a, b in itertools.pairwise(tails)]
+        assert common.tolist() == want
+
+
+@pytest.mark.parametrize("wide, hot", [(10_000, 1000), (0, 1), (10_000, 10 ** 9)])
+def test_repeats_against_all_windows(docs, empty, monkeypatch, wide, hot):
+    monkeypatch.setattr(repeats, "WIDE_PREFIX", wide)
+    monkeypatch.setattr(repeats, "HOT_PREFIXES", hot)
     rows = [(r["doc_id"], (r["text"] or "").split()) for r in docs.collect()]
     first = {}
     for i, words in rows:

@@ -1,12 +1,17 @@
 """Rent models keep their quality and prices when stored; drift matches a count by hand."""
 
+import math
 import os
+import statistics
+from collections import defaultdict
 
 import pytest
 
+from tasador import schema as S
 from tasador.operators import models as M
 from tasador.operators.drift import column_drift
 from tasador.plans import analysis_jobs, model_jobs
+from tasador.plans.listings import clean_dev
 from tasador.sources.csv_io import read_csv_folder
 
 
@@ -35,6 +40,19 @@ def test_stored_models_price_without_fitting(spark, data_root, scratch, monkeypa
         assert sorted((name, *r) for r in delivered.collect()) == [p for p in prices if p[0] == name]
 
 
+def test_models_are_compared_on_unseen_rows(spark, data_root):
+    clean = clean_dev(spark, os.path.join(data_root, "sf0.001"))
+    few = {x: {"form": "random_forest", "max_iter": n} for x, n in (("b", 3), ("a", 3), ("c", 1))}
+    rows = {r["model"]: r for r in model_jobs.compare_models(clean, few, folds=2).collect()}
+    folds = defaultdict(list)
+    for r in M.split_key(clean.where(f"{S.TARGET} > -1"), model_jobs.SEED).select("_u", S.TARGET).collect():
+        folds[int(r["_u"] * 2)].append(math.log1p(r[S.TARGET]))
+    errors = [(y - statistics.median(folds[1 - i])) ** 2 for i in (0, 1) for y in folds[i]]
+    assert {(r["n"], round(r["baseline_log"], 9)) for r in rows.values()} == {(len(errors), round(math.sqrt(statistics.mean(errors)), 9))}
+    assert rows["a"]["rmse_pesos"] == pytest.approx(rows["b"]["rmse_pesos"]) and all(r["rmse_log"] < r["baseline_log"] for r in rows.values())
+    assert [x for x in rows if rows[x]["chosen"]] == [min(rows, key=lambda x: (rows[x]["rmse_pesos"], x))]
+
+
 def brute_drift(a, b, text):
     x, y = [v for v in a if v is not None], [v for v in b if v is not None]
     if not x or not y:

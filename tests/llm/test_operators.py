@@ -173,7 +173,7 @@ def test_suffix_tree_against_sorted_suffixes():
 @pytest.mark.parametrize("wide, hot", [(10_000, 1000), (0, 1), (10_000, 10 ** 9)])
 def test_repeats_against_all_windows(docs, empty, monkeypatch, wide, hot):
     monkeypatch.setattr(repeats, "WIDE_PREFIX", wide)
-    monkeypatch.setattr(repeats, "HOT_PREFIXES", hot)
+    monkeypatch.setattr(repeats, "HOT_KEYS", hot)
     rows = [(r["doc_id"], (r["text"] or "").split()) for r in docs.collect()]
     first = {}
     for i, words in rows:

@@ -16,8 +16,6 @@ from pyspark.sql import types as T
 
 from tasador.functions.columns import clip, log1p_safe, nan_to_null
 from tasador.operators import quantiles as Q
-from tasador.operators.overlap import shared_box_stats
-from tasador.session import reliable_checkpoint
 
 
 def _q(c: str):
@@ -234,20 +232,17 @@ def category_median_impact(df: DataFrame, cols, target: str, approx: bool = Fals
 def flag_box_stats(df: DataFrame, flags, target: str) -> DataFrame:
     """Box statistics of ln(1 + target) per flag and state (true, false, unknown).
 
-    Values are counted once per combination of states; each combination is then
-    linked to the state that it has of every flag, so no row is copied per flag.
+    ``df`` is read several times.  A row is unfolded into its flags' states only
+    inside the task that reads it.
     """
     flags = [c for c in flags if c in df.columns]
-    states = ("unknown", "true", "false")
-    code = sum((F.when(_q(c).cast("boolean"), 1).when(~_q(c).cast("boolean"), 2).otherwise(0).cast("long") * 3 ** i
-                for i, c in enumerate(flags)), F.lit(0).cast("long"))
-    counted = reliable_checkpoint(df.select(code.alias("member"), log1p_safe(_q(target)).alias("v")).where("v is not null")
-                                  .groupBy("member", "v").agg(F.count("*").alias("c")))
-    state = F.array(*map(F.lit, states))
-    own = F.array(*(F.struct(F.lit(c).alias("flag"), state[(F.floor(F.col("member") / 3 ** i) % 3).cast("int")].alias("state"))
-                    for i, c in enumerate(flags)))
-    links = counted.select("member").distinct().select(F.explode(own).alias("group"), "member")
-    return shared_box_stats(counted, reliable_checkpoint(links)).select("group.*", *Q.BOX_FIELDS)
+
+    def state(c):
+        return F.when(_q(c).cast("boolean"), "true").when(~_q(c).cast("boolean"), "false").otherwise("unknown")
+
+    long = df.select(log1p_safe(_q(target)).alias("v"), F.explode(F.array(*(
+        F.struct(F.lit(c).alias("flag"), state(c).alias("state")) for c in flags))).alias("s"))
+    return Q.box_stats(long.select("s.flag", "s.state", "v"), ["flag", "state"], "v").select("flag", "state", *Q.BOX_FIELDS)
 
 
 def column_box_stats(df: DataFrame, cols, approx: bool = False) -> DataFrame:

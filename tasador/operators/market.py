@@ -13,11 +13,9 @@ from tasador import schema as S
 from tasador.functions.columns import clip, log1p_safe
 from tasador.functions.names import folded_name
 from tasador.operators.overlap import near_pairs
-from tasador.operators.quantiles import exact_quantiles, join_on_keys
+from tasador.operators.quantiles import exact_quantiles, look_up
 from tasador.session import reliable_checkpoint
 
-#: Rows of a lookup table that is sent to every task; a larger one is joined by a shuffle.
-BROADCAST_ROWS = 50_000
 #: How far a box plot's fences lie from its box, in heights of the box.
 FENCE = 1.5
 
@@ -25,12 +23,6 @@ CITY, NEIGHBOURHOOD = "ITE_ADD_CITY_NAME", "ITE_ADD_NEIGHBORHOOD_NAME"
 NAMES = [CITY, S.ZONE, NEIGHBOURHOOD]
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    """Adds the other columns of ``table`` to ``rows``, NULL where it has no such keys; a NULL key equals a NULL key."""
-    table = reliable_checkpoint(table)
-    return join_on_keys(rows, F.broadcast(table) if table.count() <= BROADCAST_ROWS else table, keys, "left")
-
-
 # ---------------------------------------------------------------- rents
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tasador.functions.columns import nan_to_null
+from tasador.operators.cleaning import copies
 from tasador.operators.quantiles import approx_quantiles, exact_quantiles, long_values
 
 # Lower-cased values that mark a column as a yes/no flag (not trimmed).
@@ -44,9 +45,8 @@ def row_count(df: DataFrame) -> int:
 
 def table_shape(raw: DataFrame) -> DataFrame:
     """Row and column counts before and after removing repeated rows, in one shuffle."""
-    groups = raw.groupBy(*[_q(c) for c in raw.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    tot = groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("raw"),
-                     F.count(F.lit(1)).cast("bigint").alias("dedup"))
+    tot = copies(raw).agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("raw"),
+                          F.count(F.lit(1)).cast("bigint").alias("dedup"))
     ncol = len(raw.columns)
     return tot.select(F.explode(F.array(
         F.struct(F.lit("raw").alias("stage"), F.col("raw").alias("n_rows"),

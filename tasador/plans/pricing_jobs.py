@@ -13,7 +13,7 @@ from tasador.functions.names import folded_name
 from tasador.operators.encoding import Encodings
 from tasador.operators.overlap import near_pairs, shared_quantiles
 from tasador.plans.listings import clean_once, clean_test, dev_features, encodings_path, test_features
-from tasador.session import path_exists, reliable_checkpoint, work_path
+from tasador.session import path_exists, reliable_checkpoint, stored, work_path
 
 #: How far a comparable flat may lie from a listing, in metres.
 NEARBY = 500.0
@@ -52,7 +52,7 @@ def amenity_prices(clean: DataFrame, flags: list[str] = S.CLEAN_FLAGS) -> DataFr
 
 def amenity_combination_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The amenity dashboard: median rent per neighbourhood for every selection of amenities."""
-    return amenity_prices(clean_once(spark, folder))
+    return amenity_prices(clean_once(spark, folder, columns=["ITE_ADD_NEIGHBORHOOD_NAME", *S.CLEAN_FLAGS, S.TARGET]))
 
 
 def nearby_rents(listings: DataFrame, clean: DataFrame, metres: float = NEARBY) -> DataFrame:
@@ -65,7 +65,7 @@ def nearby_rents(listings: DataFrame, clean: DataFrame, metres: float = NEARBY)
     known = "lon is not null and lat is not null and rooms is not null"
     rents = reliable_checkpoint(clean.where(F.col(S.TARGET).isNotNull()).select(*place, F.col(S.TARGET).alias("v")).where(known)
                                 .groupBy("lon", "lat", "rooms", "v").agg(F.count("*").alias("c")))
-    asked = reliable_checkpoint(listings.select("id", *place))
+    asked = stored(listings.select("id", *place))
     groups = asked.where(known).select("lon", "lat", "rooms").distinct()
     pairs = near_pairs(groups.select("lon", "lat").distinct(), rents.select("lon", "lat").distinct(), metres)
     held = rents.select(F.col("lon").alias("near_lon"), F.col("lat").alias("near_lat"), "rooms").distinct()
@@ -81,7 +81,8 @@ def nearby_rents(listings: DataFrame, clean: DataFrame, metres: float = NEARBY)
 
 def comparable_rents(spark: SparkSession, folder: str) -> DataFrame:
     """Every test listing priced by the flats nearby with as many rooms."""
-    return nearby_rents(clean_test(spark, folder), clean_once(spark, folder))
+    return nearby_rents(clean_test(spark, folder), clean_once(
+        spark, folder, columns=["LONGITUDE", "LATITUDE", "Ambientes", S.TARGET]))
 
 
 # ---------------------------------------------------------------- the training table
@@ -114,7 +115,7 @@ def _fit_encodings(spark: SparkSession, folder: str, features: DataFrame) -> Enc
 
 def training_matrix(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The all-numeric table that rent models train on, written and read back; its encodings are stored."""
-    features = reliable_checkpoint(dev_features(spark, folder).where(F.col(S.TARGET).isNotNull()))
+    features = stored(dev_features(spark, folder).where(F.col(S.TARGET).isNotNull()))
     out = out or work_path(spark, "training", unique=True)
     encode_listings(features, _fit_encodings(spark, folder, features)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)

@@ -7,6 +7,7 @@ import pytest
 from tasador.operators import cleaning as C
 from tasador.operators import features as FE
 from tasador.plans import analysis_jobs, cleaning_jobs
+from tasador.sources.csv_io import write_csv_folder
 
 
 def plan_text(df):
@@ -32,3 +33,23 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 def test_no_python_udfs(spark, data_root, job):
     text = plan_text(job(spark, os.path.join(data_root, "sf0.001")))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_cleaned_columns_shuffle_only_what_they_depend_on(spark, data_root):
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "rentals_dev.parquet"))
+    plan = C.clean_distinct(raw, columns=["precio_pesos_constantes", "SUM"])._jdf.queryExecution().optimizedPlan().toString()
+    dealt = plan[plan.index("RepartitionByExpression"):].splitlines()[1]
+    kept = dealt[:dealt.index("_row2") + 200].split(" AS _row2")[1]
+    assert "SalonFiestas" in kept and "precio_pesos_constantes" in kept and "LONGITUDE" not in kept
+
+
+def test_distinct_rows_may_look_equal_in_the_cleaned_columns(spark):
+    rows = [(1.0, "a", None), (1.0, None, "a"), (1.0, "a", None), (-0.0, "b", "b"), (0.0, "b", "b"), (float("nan"), None, None), (float("nan"), None, None)]
+    df = spark.createDataFrame(rows, "x double, s string, t string")
+    assert C.clean_distinct(df, C.CleaningConfig(), ["x"]).groupBy("x").count().orderBy("x").collect() == [(None, 1), (0.0, 1), (1.0, 2)]
+    assert C.drop_duplicates(df).count() == 4 and tuple(C.duplicate_count(df).first()) == (7, 4, 3)
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark, scratch):
+    write_csv_folder(spark.range(0, 600_000, 1, 1), f"{scratch}/csv")
+    assert len([x for x in os.listdir(f"{scratch}/csv") if x.endswith(".csv")]) == 3

@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tasador.operators import quantiles as Q
+from tasador.operators.explore import flag_box_stats
 
 
 def brute(values, p):
@@ -39,3 +41,26 @@ def test_approximate_quantiles_stay_within_rank_error(spark):
     for j, p in enumerate((0.25, 0.5, 0.75)):
         lo, hi = brute(s, p - 0.001), brute(s, p + 0.001)
         assert lo <= r[f"q{j}"] <= hi
+
+
+def test_box_stats_per_flag_state_and_few_values_are_shuffled(spark):
+    rng = np.random.default_rng(3)
+    rents = rng.lognormal(11, 0.7, 4000)
+    rows = [(bool(i % 2) if i % 5 else None, float(v)) for i, v in enumerate(rents)]
+    df = spark.createDataFrame(rows, "a boolean, rent double")
+    got = {r["state"]: r for r in flag_box_stats(df, ["a"], "rent").collect()}
+    for state, flag in (("true", True), ("false", False), ("unknown", None)):
+        v = np.sort(np.log1p([x for f, x in rows if f is flag]))
+        q1, q3 = brute(v, 0.25), brute(v, 0.75)
+        low, high = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        inside = v[(v >= low) & (v <= high)]
+        assert tuple(got[state])[2:] == pytest.approx(
+            (len(v), q1, brute(v, 0.5), q3, inside.min(), inside.max(), len(v) - len(inside)), rel=1e-12)
+
+
+def test_only_values_near_a_wanted_rank_are_counted_one_by_one(spark, monkeypatch):
+    seen, ranked = [], Q._ranked
+    monkeypatch.setattr(Q, "_ranked", lambda values: seen.append(values.rows.count()) or ranked(values))
+    values = spark.range(1, 20_001).select(F.col("id").cast("double").alias("v"))
+    assert Q.exact_quantiles(values, [], "v", [0.5]).first()["q0"] == 10_000.5
+    assert seen[0] < 20

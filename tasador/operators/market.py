@@ -13,7 +13,7 @@ from tasador import schema as S
 from tasador.functions.columns import clip, log1p_safe
 from tasador.functions.names import folded_name
 from tasador.operators.overlap import near_pairs
-from tasador.operators.quantiles import exact_quantiles, look_up
+from tasador.operators.quantiles import BROADCAST_ROWS, exact_quantiles, look_up
 from tasador.session import reliable_checkpoint
 
 #: How far a box plot's fences lie from its box, in heights of the box.
@@ -40,7 +40,7 @@ def check_rents(clean: DataFrame) -> DataFrame:
     fences = quartiles.select("_place", "_rooms", (F.col("q0") - reach).alias("_lower"), (F.col("q1") + reach).alias("_upper"))
     y = F.col("_y")
     verdict = F.when(y < F.col("_lower"), "low").when(y > F.col("_upper"), "high").when(y.isNotNull(), "plausible")
-    return look_up(rows, fences, ["_place", "_rooms"]).select(
+    return look_up(rows, fences, ["_place", "_rooms"], most=BROADCAST_ROWS).select(
         *clean.columns, F.expm1("_lower").alias("rent_low"), F.expm1("_upper").alias("rent_high"), verdict.alias("rent_check"))
 
 
@@ -115,7 +115,7 @@ def restore_places(listings: DataFrame, known: DataFrame) -> DataFrame:
     counted = reliable_checkpoint(known.groupBy("id_grid", *place, *NAMES).agg(F.count(F.lit(1)).alias("n")))
     at = counted.where(" and ".join(f"{x} is not null" for x in ("id_grid", *place))).groupBy(*place, "id_grid").agg(F.sum("n").alias("n"))
     cells = at.groupBy(*place).agg(_most_frequent("n", "id_grid")["id_grid"].alias("_cell"))
-    rows = look_up(listings, cells, place).withColumn("_cell", F.coalesce("id_grid", "_cell"))
+    rows = look_up(listings, cells, place, most=BROADCAST_ROWS).withColumn("_cell", F.coalesce("id_grid", "_cell"))
 
     # One row per cell, column and value; positions count as a pair.
     text, number = F.lit(None).cast("string"), F.lit(None).cast("double")
@@ -125,7 +125,7 @@ def restore_places(listings: DataFrame, known: DataFrame) -> DataFrame:
         "_cell", "t.what", "t.text", "t.x", "t.y").agg(F.sum("n").alias("n"))
     wide = values.select("_cell", "n", "x", "y", *(F.when(F.col("what") == x, F.col("text")).alias(x) for x in NAMES)).groupBy("_cell").agg(
         *(_most_frequent("n", x)[x].alias(f"_{x}") for x in NAMES), _most_frequent("n", "x", "y").alias("_place"))
-    rows = look_up(rows, wide, ["_cell"])
+    rows = look_up(rows, wide, ["_cell"], most=BROADCAST_ROWS)
 
     lacks = F.col(S.LON).isNull() | F.col(S.LAT).isNull()
     new = {"id_grid": F.col("_cell"), **{x: F.coalesce(x, f"_{x}") for x in NAMES},

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tasador.operators import cleaning as C
 from tasador.operators import features as FE
@@ -53,3 +54,11 @@ def test_distinct_rows_may_look_equal_in_the_cleaned_columns(spark):
 def test_csv_files_stay_small_enough_for_one_task(spark, scratch):
     write_csv_folder(spark.range(0, 600_000, 1, 1), f"{scratch}/csv")
     assert len([x for x in os.listdir(f"{scratch}/csv") if x.endswith(".csv")]) == 3
+
+
+def test_no_task_compares_more_rows_as_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(C, "ROWS_PER_TASK", 100)
+    df = spark.range(2000).selectExpr("id % 1500 AS x")
+    for found in (C.clean_distinct(df, C.CleaningConfig(), ["x"]),):
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 1500 and max(sizes) <= 200

@@ -59,6 +59,6 @@ def test_csv_files_stay_small_enough_for_one_task(spark, scratch):
 def test_no_task_compares_more_rows_as_the_table_grows(spark, monkeypatch):
     monkeypatch.setattr(C, "ROWS_PER_TASK", 100)
     df = spark.range(2000).selectExpr("id % 1500 AS x")
-    for found in (C.drop_duplicates(df), C.clean_distinct(df, C.CleaningConfig(), ["x"])):
+    for found in (C.drop_duplicates(df), C.clean_distinct(df, C.CleaningConfig(), ["x"]), C.copies(df)):
         sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(sizes) == 1500 and max(sizes) <= 200

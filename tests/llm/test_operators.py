@@ -216,7 +216,8 @@ def test_toxicity_learns_from_texts_without_a_label(spark):
 
 
 def test_short_words_are_stems_of_their_own():
-    row, stem = toxicity.stems(pa.array(["ugh it is", "UGH", "ughs"]))
+    row, stem, times = toxicity.stems(pa.array(["ugh it is", "UGH", "ughs"]))
+    assert len(times) == len(stem) and (times == 1).all()
     assert np.isin(stem[row == 1], stem[row == 0]).all() and (row == 1).sum() == 1
     assert (row == 0).sum() == 3 and not np.isin(stem[row == 2], stem[row < 2]).any()
 

@@ -1,5 +1,7 @@
 """Distributed exact quantiles against a brute-force NumPy computation."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -64,3 +66,17 @@ def test_only_values_near_a_wanted_rank_are_counted_one_by_one(spark, monkeypatc
     values = spark.range(1, 20_001).select(F.col("id").cast("double").alias("v"))
     assert Q.exact_quantiles(values, [], "v", [0.5]).first()["q0"] == 10_000.5
     assert seen[0] < 20
+
+
+def test_narrow_ranges_are_counted_only_around_a_wanted_rank(spark, monkeypatch):
+    found, look_up = [], Q.look_up
+
+    def noted(*args, **kw):
+        found.append(look_up(*args, **kw))
+        return found[-1]
+
+    monkeypatch.setattr(Q, "look_up", noted)
+    values = spark.range(1, 20_001).select(F.exp(F.col("id") / 2000).alias("v"))
+    assert Q.exact_quantiles(values, [], "v", [0.5]).first()["q0"] == pytest.approx((math.exp(5.0) + math.exp(5.0005)) / 2, rel=1e-12)
+    in_wide, in_narrow = (rows.count() for rows in found)
+    assert in_narrow <= in_wide < 200

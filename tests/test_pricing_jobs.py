@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tasador import schema as S
+from tasador.operators import overlap
 from tasador.operators.overlap import near_pairs, shared_quantiles
 from tasador.plans import pricing_jobs as PJ
 from tasador.plans.listings import clean_once, clean_test, dev_features
@@ -52,6 +53,20 @@ def test_shared_quantiles_with_ties_and_odd_values(spark):
     close(got, {g: (len(v), *(quantile(v, p) for p in probs)) for g, v in want.items()})
 
 
+def test_shared_quantiles_add_up_few_ranges_of_a_group(spark, monkeypatch):
+    seen, holding = [], overlap._holding
+
+    def noted(counts, *args):
+        seen.append(counts.count())
+        return holding(counts, *args)
+
+    monkeypatch.setattr(overlap, "_holding", noted)
+    values = spark.range(20_001).select((F.col("id") % 7).alias("member"), F.exp(F.col("id") / 2000).alias("v"), F.lit(1).alias("c"))
+    links = spark.range(7).select(F.lit(1).alias("group"), F.col("id").alias("member"))
+    assert shared_quantiles(values, links, [0.5]).first()["q0"] == pytest.approx(math.exp(5))
+    assert len(seen) == 2 and max(seen) < 100
+
+
 def test_near_pairs_around_the_globe(spark):
     points = [(-58.4 + i * 0.002, -34.6 + j * 0.002) for i in range(6) for j in range(6)]
     points += [(179.999, 10.0), (-179.999, 10.0), (0.0, 89.9999), (120.0, 89.9999), (0.0, 0.0)]
